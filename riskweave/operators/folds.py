@@ -75,8 +75,8 @@ def split_by_intervals(ranked: DataFrame, starts_col: str, total_col: str,
     first, last = _fold_of(r, starts), _fold_of(r + w - 1, starts)
     out = ranked.withColumn("_f0", first).withColumn("_f1", last)
     out = out.withColumn(fold, F.explode(F.sequence(F.col("_f0"), F.col("_f1"))))
-    start_f = F.element_at(starts, F.col(fold) + 1)
-    end_f = F.coalesce(F.element_at(starts, F.col(fold) + 2), F.col(total_col))
+    start_f = F.try_element_at(starts, (F.col(fold) + 1).cast("int"))
+    end_f = F.coalesce(F.try_element_at(starts, (F.col(fold) + 2).cast("int")), F.col(total_col))
     count = F.least(r + w, end_f) - F.greatest(r, start_f)
     return (out.withColumn(weight, count.cast("long"))
             .where(F.col(weight) > 0)

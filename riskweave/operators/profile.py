@@ -65,11 +65,26 @@ def unpivot_values(df: DataFrame, columns: Sequence[str], by: Sequence[str] = ()
     return df.select(*by, pairs.alias("_p")).select(*by, "_p.*")
 
 
-def _moments(long: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
+def _shifted(long: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
+    """Add ``_shift``, the group's minimum, so moments are taken of small deviations.
+
+    Large values (ids near 1e12) lose most of their variance to cancellation
+    when squared directly; subtracting a value of the group first keeps the
+    mean and standard deviation accurate to full double precision.
+    """
+    shift = long.groupBy(*keys).agg(F.min(value).alias("_shift"))
+    return long.join(shift, on=list(keys), how="left")
+
+
+def _moment_aggs(value: str) -> list[Column]:
     v = F.col(value)
-    return long.groupBy(*keys).agg(
-        F.count(v).alias("n"), F.avg(v).alias("mean"), F.stddev_samp(v).alias("std"),
-        F.min(v).alias("min"), F.max(v).alias("max"))
+    d = v - F.col("_shift")
+    return [F.count(v).alias("n"), (F.first("_shift") + F.avg(d)).alias("mean"),
+            F.stddev_samp(d).alias("std"), F.min(v).alias("min"), F.max(v).alias("max")]
+
+
+def _moments(long: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
+    return _shifted(long, keys, value).groupBy(*keys).agg(*_moment_aggs(value))
 
 
 def exact_quantiles(long: DataFrame, keys: Sequence[str], value: str = "value",
@@ -129,12 +144,9 @@ def describe_numeric(df: DataFrame, columns: Sequence[str], by: Sequence[str] =
                                       for i, n in enumerate(("p25", "p50", "p75"))])
         out = stats.join(quant, on=keys, how="left")
     else:
-        v = F.col("value")
-        out = long.groupBy(*keys).agg(
-            F.count(v).alias("n"), F.avg(v).alias("mean"), F.stddev_samp(v).alias("std"),
-            F.min(v).alias("min"),
-            F.percentile_approx(v, list(QUARTILES), accuracy).alias("_q"),
-            F.max(v).alias("max"))
+        out = _shifted(long, keys, "value").groupBy(*keys).agg(
+            *_moment_aggs("value"),
+            F.percentile_approx("value", list(QUARTILES), accuracy).alias("_q"))
         out = out.select(*keys, "n", "mean", "std", "min",
                          *[F.col("_q")[i].alias(n) for i, n in enumerate(("p25", "p50", "p75"))],
                          "max")
