@@ -77,7 +77,7 @@ def plan_buckets(df: DataFrame, key_cols: Sequence[str], n_rows: int,
 def running_totals(df: DataFrame, order_cols: Sequence[str], group_cols: Sequence[str] = (),
                    weight_cols: Sequence[str] = ("w",), next_of: str | None = None,
                    n_rows: int | None = None, bucket_cols: Sequence[str] | None = None,
-                   rows_per_bucket: int = ROWS_PER_BUCKET,
+                   max_group_rows: int | None = None, rows_per_bucket: int = ROWS_PER_BUCKET,
                    max_buckets: int = MAX_BUCKETS) -> DataFrame:
     """Add ``<w>_before`` for each weight: its sum over earlier rows of the group.
 
@@ -87,11 +87,25 @@ def running_totals(df: DataFrame, order_cols: Sequence[str], group_cols: Sequenc
     them always share a bucket.  With ``next_of`` (one of the order columns) a
     column ``next_<name>`` holds that column's value in the following row of
     the group, null on the last row.
+
+    A caller that knows an upper bound on the rows of any one group passes it
+    as ``max_group_rows``; when it is small enough, every group is simply
+    sorted by one task and no count, sample or offset table is needed.
     """
     group_cols, order_cols = list(group_cols), list(order_cols)
     key_cols = group_cols + list(bucket_cols or order_cols)
-    if n_rows is None:
-        n_rows = df.count()
+    small = max_group_rows is not None and max_group_rows <= rows_per_bucket
+    if not small:
+        if n_rows is None:
+            n_rows = df.count()
+        small = n_rows <= rows_per_bucket
+    if small:
+        win = (Window.partitionBy(*group_cols) if group_cols else Window).orderBy(*order_cols)
+        prior = win.rowsBetween(Window.unboundedPreceding, -1)
+        cols = {f"{w}_before": F.coalesce(F.sum(w).over(prior), F.lit(0)) for w in weight_cols}
+        if next_of:
+            cols[f"next_{next_of}"] = F.lead(next_of).over(win)
+        return df.withColumns(cols)
     bucket = plan_buckets(df, key_cols, n_rows, rows_per_bucket, max_buckets)
     b = df.withColumn("_bkt", bucket)
 

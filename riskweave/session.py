@@ -90,3 +90,18 @@ def job_dir(spark: SparkSession, job: str, fresh: bool = False) -> str:
 def ensure_checkpoint_dir(spark: SparkSession) -> None:
     """Make sure ``DataFrame.checkpoint`` has a reliable folder to write to."""
     work_root(spark)
+
+
+def cut_lineage(df):
+    """Checkpoint ``df`` into the shared checkpoint folder, computing it once.
+
+    The data is cached while the checkpoint is written so the plan runs a
+    single time; the returned DataFrame reads the checkpoint files and so
+    survives the loss of any executor.
+    """
+    ensure_checkpoint_dir(df.sparkSession)
+    cached = df.persist()
+    try:
+        return cached.checkpoint(eager=True)
+    finally:
+        cached.unpersist()
