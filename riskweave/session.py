@@ -105,3 +105,38 @@ def cut_lineage(df):
         return cached.checkpoint(eager=True)
     finally:
         cached.unpersist()
+
+
+_SHIPPED: set[str] = set()
+
+
+def ship_package(spark: SparkSession) -> None:
+    """Make this package importable by Python workers, as ``--py-files`` would.
+
+    The package folder is zipped once per application into the shared work
+    folder and registered with ``SparkContext.addPyFile``, so executors
+    running pandas functions can import it.
+    """
+    import hashlib
+    import zipfile
+    from pathlib import Path
+
+    sc = spark.sparkContext
+    if sc.applicationId in _SHIPPED:
+        return
+    pkg = Path(__file__).resolve().parent
+    files = sorted(p for p in pkg.rglob("*") if p.is_file() and "__pycache__" not in p.parts)
+    digest = hashlib.sha1()
+    for p in files:
+        digest.update(str(p.relative_to(pkg)).encode())
+        digest.update(p.read_bytes())
+    target_dir = job_dir(spark, "pyfiles")
+    target = f"{target_dir}/riskweave-{digest.hexdigest()[:12]}.zip"
+    if not os.path.exists(target):
+        tmp = f"{target}.{uuid.uuid4().hex}.part"
+        with zipfile.ZipFile(tmp, "w", zipfile.ZIP_DEFLATED) as zf:
+            for p in files:
+                zf.write(p, f"{pkg.name}/{p.relative_to(pkg)}")
+        os.replace(tmp, target)
+    sc.addPyFile(target)
+    _SHIPPED.add(sc.applicationId)
