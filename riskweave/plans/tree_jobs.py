@@ -138,25 +138,33 @@ def two_leaf_tree_scores(spark: SparkSession, data_dir: str, out_dir: str | None
 
 # -- cross-validation ---------------------------------------------------------
 
-def _fold_counts(table: DataFrame, grown: dict[int, trees.Tree], k: int) -> DataFrame:
+def _fold_counts(table: DataFrame, grown: dict[int, trees.Tree], k: int,
+                 features: list[str]) -> DataFrame:
     """Copies per (model, role, final leaf, label) for the fold models."""
-    entries = [F.struct(F.lit(m).alias("m"), trees.leaf_expr(grown[m], FEATURES).alias("leaf"))
+    entries = [F.struct(F.lit(m).alias("m"), trees.leaf_expr(grown[m], features).alias("leaf"))
                for m in range(k)]
-    routed = table.select(LABEL, "fold", "w", F.explode(F.array(*entries)).alias("_e"))
+    routed = table.select(F.col(LABEL).alias("_y"), "fold", "w",
+                          F.explode(F.array(*entries)).alias("_e"))
     role = F.when(F.col("fold") == F.col("_e.m"), F.lit("valid")).otherwise(F.lit("train"))
     return (routed.select(F.col("_e.m").alias("m"), role.alias("role"),
-                          F.col("_e.leaf").alias("leaf"), LABEL, "w")
-            .groupBy("m", "role", "leaf", LABEL).agg(F.sum("w").alias("w")))
+                          F.col("_e.leaf").alias("leaf"), "_y", "w")
+            .groupBy("m", "role", "leaf", "_y").agg(F.sum("w").alias("w")))
 
 
 def cv_auc_by_fold(spark: SparkSession, table: DataFrame, grown: dict[int, trees.Tree], k: int,
-                   max_budget: int) -> DataFrame:
-    """Train and validation hard-label AUC per (leaf budget, fold)."""
-    counts = _fold_counts(table, grown, k)
+                   max_budget: int, features: list[str] | None = None) -> DataFrame:
+    """Train and validation hard-label AUC per (leaf budget, fold).
+
+    Each row is routed once to its final leaf in every fold model; the leaf
+    it would reach under a smaller budget is its ancestor created by the
+    first ``budget - 1`` splits, looked up in a small table, so all budgets
+    are scored from one aggregation.
+    """
+    counts = _fold_counts(table, grown, k, features or FEATURES)
     anc = [(m, *row) for m in range(k) for row in trees.ancestry_rows(grown[m], max_budget)]
     anc_df = spark.createDataFrame(anc, "m int, leaf int, leaves int, node int, pred int")
     joined = counts.join(F.broadcast(anc_df), on=["m", "leaf"], how="inner")
-    y, p, w = F.col(LABEL), F.col("pred"), F.col("w")
+    y, p, w = F.col("_y"), F.col("pred"), F.col("w")
 
     def wsum(cond):
         return F.coalesce(F.sum(F.when(cond, w)), F.lit(0))
