@@ -157,8 +157,8 @@ def test_tree_hard_label_metrics(spark):
 
 
 # rows (x1, x2, label) = (0,0,0), (0,1,0), (1,0,0), (1,1,1); slot 7 is the always-zero slot
-AND_ROWS = [(0.0, 0.0, 0.0, 7, 7, 7, 7, 0, 1), (0.0, 1.0, 0.0, 7, 7, 7, 7, 0, 1),
-            (1.0, 0.0, 0.0, 7, 7, 7, 7, 0, 1), (1.0, 1.0, 0.0, 7, 7, 7, 7, 1, 1)]
+AND_ROWS = [(0.0, 0.0, 0.0, 7, 7, 7, 7, 0), (0.0, 1.0, 0.0, 7, 7, 7, 7, 0),
+            (1.0, 0.0, 0.0, 7, 7, 7, 7, 0), (1.0, 1.0, 0.0, 7, 7, 7, 7, 1)]
 
 
 def test_perceptron_epochs():
