@@ -272,3 +272,24 @@ def tree_fraud_scoring(spark: SparkSession, data_dir: str, out_dir: str | None =
                                                      labelled_only=False))
     by_fold.unpersist()
     return _write_and_reload(spark, score_rows(scoring, final, leaves), f"{out_dir}/scores")
+
+
+def feature_importance(tree: trees.Tree, features: list[str]) -> list[tuple]:
+    """Per feature: splits using it, summed gain and its share of all gain."""
+    total = sum(n.split.gain for n in tree.nodes.values() if n.split)
+    out = []
+    for i, f in enumerate(features):
+        gains = [n.split.gain for n in tree.nodes.values() if n.split and n.split.feature == i]
+        share = (sum(gains) / total) if total > 0 else None
+        out.append((f, i, len(gains), float(sum(gains)), share))
+    return out
+
+
+def tree_feature_importance(spark: SparkSession, data_dir: str,
+                            max_leaves: int = MAX_LEAVES) -> DataFrame:
+    """How much of the tree's class-weighted gain each of the thirteen features provides."""
+    table = weighted_training_table(spark, data_dir)
+    tree = grow(table, {0: F.lit(True)}, max_leaves)[0]
+    return spark.createDataFrame(feature_importance(tree, FEATURES),
+                                 "feature string, position int, n_splits int, gain double, "
+                                 "gain_share double")

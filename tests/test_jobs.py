@@ -73,3 +73,25 @@ def test_stream_enrichment_restart_repeats_nothing(spark, data_root, fresh_dir):
     n2 = streaming.stream_enrich_transactions(spark, d, fresh_dir).count()
     assert n1 == n2 == reports.enriched_training(spark, d, None).count() + \
         spark.read.parquet(f"{d}/card_transactions.parquet").where("TX_FRAUD IS NULL").count()
+
+
+def test_feature_importance_shares_add_up(spark, data_root):
+    rows = tree_jobs.tree_feature_importance(spark, str(data_root / "sf0.001"), max_leaves=4).collect()
+    assert [r["position"] for r in rows] == list(range(13))
+    assert sum(r["n_splits"] for r in rows) == 3
+    assert sum(r["gain_share"] for r in rows) == pytest.approx(1.0)
+
+
+def test_stream_incremental_perceptron_saves_and_skips_done_batches(spark, data_root, fresh_dir):
+    d = str(data_root / "sf0.001")
+    first = streaming.stream_incremental_perceptron(spark, d, fresh_dir, epochs=3).collect()
+    again = streaming.stream_incremental_perceptron(spark, d, fresh_dir, epochs=3).collect()
+    assert first == again
+    assert first[0]["feature"] == "bias" and all(np.isfinite(r["weight"]) for r in first)
+    snaps = spark.read.parquet(f"{fresh_dir}/snapshots").select("batch").distinct().count()
+    assert snaps == 1
+
+
+def test_warm_start_matches_by_name():
+    saved = [(0, "bias", -1.0), (1, "TX_AMOUNT", 0.5), (2, "CARD_BRAND_Gone", 9.0)]
+    assert streaming.warm_start(saved, ["bias", "TX_AMOUNT", "CARD_BRAND_Visa"]) == [-1.0, 0.5, 0.0]
