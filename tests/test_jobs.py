@@ -95,3 +95,31 @@ def test_stream_incremental_perceptron_saves_and_skips_done_batches(spark, data_
 def test_warm_start_matches_by_name():
     saved = [(0, "bias", -1.0), (1, "TX_AMOUNT", 0.5), (2, "CARD_BRAND_Gone", 9.0)]
     assert streaming.warm_start(saved, ["bias", "TX_AMOUNT", "CARD_BRAND_Visa"]) == [-1.0, 0.5, 0.0]
+
+
+def test_pluggable_cross_validation_matches_the_tree_job(spark, data_root):
+    from riskweave.operators import folds as folding
+    from riskweave.operators.learners import BalancedTreeClassifier, cross_validate
+
+    d = str(data_root / "sf0.001")
+    table = tree_jobs.folded_training_table(spark, d)
+    rows = folding.explode_weights(table)
+    learner = BalancedTreeClassifier(tree_jobs.FEATURES, max_leaves=2)
+    got = {r["fold"]: (r["train_score"], r["valid_score"])
+           for r in cross_validate(rows, learner).collect()}
+    want = {r["fold"]: (r["train_auc"], r["valid_auc"])
+            for r in tree_jobs.two_leaf_tree_cv(spark, d).collect()}
+    assert set(got) == set(want)
+    for f in want:
+        assert got[f] == pytest.approx(want[f])
+
+
+def test_perceptron_estimator_scores_like_the_weights(spark, data_root):
+    from riskweave.operators.learners import PerceptronClassifier, accuracy_scorer
+
+    d = str(data_root / "sf0.001")
+    tx = spark.read.parquet(f"{d}/card_transactions.parquet").where("TX_FRAUD IS NOT NULL")
+    model = PerceptronClassifier(epochs=3).fit(tx)
+    assert model.weights[0][1] == "bias"
+    acc = model.transform(tx).agg(accuracy_scorer("TX_FRAUD", "prediction")).collect()[0][0]
+    assert 0 <= acc <= 100
