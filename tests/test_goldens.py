@@ -178,3 +178,24 @@ def test_two_shards_average():
     b = sgd_epochs(AND_ROWS[2:], [0.0] * 8, 1.0, 1)[:3]
     assert a == [-1, 0, 0] and b == [0, 0, 1]
     assert [(x + y) / 2 for x, y in zip(a, b)] == [-0.5, 0, 0.5]
+
+
+def test_numeric_casts_leave_text_and_timestamps_alone(spark):
+    from riskweave.functions.columns import numeric_columns, numeric_to_double, numeric_truncate
+
+    df = spark.createDataFrame([(1, 2.7, "x", True)], "a int, b double, c string, d boolean")
+    assert numeric_columns(df) == ["a", "b"]
+    assert numeric_columns(df, include_boolean=True) == ["a", "b", "d"]
+    doubled = numeric_to_double(df)
+    assert dict(doubled.dtypes) == {"a": "double", "b": "double", "c": "string", "d": "boolean"}
+    cut = numeric_truncate(doubled).collect()[0]
+    assert (cut["a"], cut["b"], cut["c"], cut["d"]) == (1, 2, "x", True)
+
+
+def test_hard_label_auc_is_null_with_one_class(spark):
+    from riskweave.functions.columns import confusion_aggs, hard_label_auc
+
+    df = spark.createDataFrame([(0, 0), (0, 1)], "y int, p int")
+    c = df.agg(*confusion_aggs("y", "p")).collect()[0]
+    got = spark.range(1).select(hard_label_auc(*[F.lit(c[k]) for k in ("tp", "fp", "tn", "fn")]))
+    assert got.collect()[0][0] is None
