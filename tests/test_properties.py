@@ -92,7 +92,9 @@ def test_random_folds_do_not_depend_on_partitioning(spark):
     df = spark.createDataFrame(rows, "g string, TX_ID string")
     a = folds.random_folds(df, ["g"], ["TX_ID"], k=2, seed=5)
     b = folds.random_folds(df.repartition(7), ["g"], ["TX_ID"], k=2, seed=5)
-    key = lambda r: (r["g"], r["TX_ID"], r["fold"], r["w"])
+    def key(r):
+        return r["g"], r["TX_ID"], r["fold"], r["w"]
+
     assert sorted(map(key, a.collect())) == sorted(map(key, b.collect()))
     sizes = {(r["g"], r["fold"]): r["n"]
              for r in a.groupBy("g", "fold").agg(F.sum("w").alias("n")).collect()}
@@ -116,7 +118,9 @@ def test_ranks_with_many_buckets_equal_one_bucket(spark):
     df = spark.createDataFrame(rows, "g int, v double, w long")
     one = running_totals(df, ["v"], ["g"], ["w"], next_of="v")
     many = running_totals(df, ["v"], ["g"], ["w"], next_of="v", rows_per_bucket=50)
-    key = lambda r: (r["g"], r["v"], r["w_before"], r["next_v"])
+    def key(r):
+        return r["g"], r["v"], r["w_before"], r["next_v"]
+
     assert sorted(map(key, one.collect())) == sorted(map(key, many.collect()))
 
 
