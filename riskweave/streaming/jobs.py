@@ -25,7 +25,7 @@ from riskweave.operators import weights as wt
 from riskweave.operators.enrich import enrich_for_features
 from riskweave.operators.profile import labelled
 from riskweave.session import job_dir
-from riskweave.sources import tables
+from riskweave.sources import sinks, tables
 
 
 def read_stream(spark: SparkSession, folder: str, name: str,
@@ -58,7 +58,7 @@ def stream_class_counts_by_file(spark: SparkSession, data_dir: str,
     counts = stream.groupBy(schemas.SOURCE_FILE, schemas.LABEL).agg(F.count(F.lit(1)).alias("n"))
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(out)
+        sinks.write_report(batch, out)
 
     _run(counts.writeStream.outputMode("complete")
          .option("checkpointLocation", f"{state_dir}/checkpoint").foreachBatch(write))
@@ -161,7 +161,7 @@ def stream_incremental_perceptron(spark: SparkSession, data_dir: str,
         snap = spark.createDataFrame(
             [(batch_id, i, s, v) for i, (s, v) in enumerate(zip(slots, current))],
             "batch long, position int, feature string, weight double")
-        snap.write.mode("overwrite").parquet(f"{snaps}/batch_id={batch_id:08d}")
+        sinks.write_weights(snap, f"{snaps}/batch_id={batch_id:08d}")
         state["weights"] = current
 
     stream = read_stream(spark, data_dir, "card_transactions")

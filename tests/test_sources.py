@@ -63,3 +63,15 @@ def test_weight_snapshot_round_trip(spark, fresh_dir):
     back = sinks.read_weights(spark, f"{fresh_dir}/w").orderBy("position")
     assert [(r["position"], r["feature"], r["weight"]) for r in back.collect()] == w
     assert back.where(F.col("snapshot") == "run").count() == 3
+
+
+def test_sinks_never_replace_foreign_folders(spark, fresh_dir):
+    import pytest
+
+    foreign = Path(fresh_dir) / "not_ours"
+    foreign.mkdir()
+    (foreign / "keep.txt").write_text("unrelated file, made up for the test")
+    df = spark.createDataFrame([("a", 0.5)], "TX_ID string, TX_FRAUD double")
+    with pytest.raises(FileExistsError):
+        sinks.write_scores(df, str(foreign))
+    assert (foreign / "keep.txt").exists()
