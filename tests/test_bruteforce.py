@@ -135,3 +135,72 @@ def test_serial_fit_matches_plain_loop(spark, data_root):
         mine = sorted(got[f])
         assert [m[1] for m in mine] == names
         assert [m[2] for m in mine] == pytest.approx(want, rel=1e-12, abs=1e-12)
+
+
+def numpy_folds(ids, y, k=5):
+    """Stratified unshuffled folds in id order (classes by first appearance)."""
+    order = np.argsort(ids, kind="stable")
+    fold = np.empty(len(y), dtype=int)
+    seen = []
+    for i in order:
+        if y[i] not in seen:
+            seen.append(y[i])
+    offset = 0
+    for c in seen:
+        members = [i for i in order if y[i] == c]
+        m = len(members)
+        sizes = [m // k + (1 if (f - offset) % k < m % k else 0) for f in range(k)]
+        pos = 0
+        for f, s in enumerate(sizes):
+            for i in members[pos:pos + s]:
+                fold[i] = f
+            pos += s
+        offset += m
+    return fold
+
+
+def predict_budget(nodes, X, N0, N1, budget):
+    """Class of each row's leaf in the tree cut back to ``budget`` leaves."""
+    by_id = {n[0]: n for n in nodes}
+    children = {}
+    for n in nodes:
+        if n[1] is not None:
+            children.setdefault(n[1], []).append(n[0])
+    out = np.empty(len(X), dtype=int)
+    for r in range(len(X)):
+        i = 0
+        while by_id[i][2] is not None and max(children[i]) // 2 <= budget - 1:
+            f, t = by_id[i][2], by_id[i][3]
+            left, right = sorted(children[i])
+            i = left if X[r, f] <= t else right
+        n0, n1 = by_id[i][4], by_id[i][5]
+        a, b = n0 / N0, n1 / N1
+        out[r] = 1 if a + b > 0 and b / (a + b) > 0.5 else 0
+    return out
+
+
+def hard_auc(y, p):
+    tp = ((y == 1) & (p == 1)).sum(); fn = ((y == 1) & (p == 0)).sum()
+    tn = ((y == 0) & (p == 0)).sum(); fp = ((y == 0) & (p == 1)).sum()
+    if tp + fn == 0 or tn + fp == 0:
+        return None
+    return (tp / (tp + fn) + tn / (tn + fp)) / 2
+
+
+def test_cv_sweep_matches_numpy(spark, data_root):
+    d = data_root / "sf0.001"
+    rows = duck(d, reference_sql("select_tree_features"))
+    rows = rows[rows.TX_FRAUD.notna()].reset_index(drop=True)
+    X = rows[list(TREE_FEATURES)].astype(float).to_numpy()
+    y = rows.TX_FRAUD.astype(int).to_numpy()
+    fold = numpy_folds(rows.TX_ID.to_numpy(), y)
+    got = {(r["leaves"], r["fold"]): (r["train_auc"], r["valid_auc"])
+           for r in tree_jobs.tree_cv_auc_by_fold(spark, str(d)).collect()}
+    for m in range(5):
+        tr = fold != m
+        nodes = numpy_tree(X[tr], y[tr], 15)
+        N0, N1 = float((y[tr] == 0).sum()), float((y[tr] == 1).sum())
+        for budget in (2, 3, 5, 8, 15):
+            p = predict_budget(nodes, X, N0, N1, budget)
+            want = (hard_auc(y[tr], p[tr]), hard_auc(y[~tr], p[~tr]))
+            assert got[(budget, m)] == pytest.approx(want), (m, budget)
