@@ -154,3 +154,17 @@ def test_sharded_training_does_not_depend_on_partitioning(spark):
     a = pt.fit_sharded(frame, inds, epochs=10, shard_rows=30, mix_every=5)
     b = pt.fit_sharded(frame.repartition(5), inds, epochs=10, shard_rows=30, mix_every=5)
     assert a == b
+
+
+def test_binned_split_equals_exact_split_when_bins_cover_all_values(spark):
+    rng = np.random.default_rng(5)
+    rows = [(float(rng.integers(0, 12)), float(rng.integers(0, 4)), int(rng.random() < 0.3), 1)
+            for _ in range(200)]
+    df = spark.createDataFrame(rows, "a double, b double, y int, w long")
+    exact = TreeGrower(df, ["a", "b"], "y", {0: F.lit(True)}, 2).grow()[0].nodes[0].split
+    binned = TreeGrower(df, ["a", "b"], "y", {0: F.lit(True)}, 2, max_bins=256).grow()[0].nodes[0].split
+    assert (binned.feature, binned.l0, binned.l1, binned.r0, binned.r1) == \
+        (exact.feature, exact.l0, exact.l1, exact.r0, exact.r1)
+    assert binned.gain == pytest.approx(exact.gain)
+    values = sorted(set(r[binned.feature] for r in rows))
+    assert binned.threshold in values and binned.threshold < exact.threshold
