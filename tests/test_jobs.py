@@ -123,3 +123,20 @@ def test_perceptron_estimator_scores_like_the_weights(spark, data_root):
     assert model.weights[0][1] == "bias"
     acc = model.transform(tx).agg(accuracy_scorer("TX_FRAUD", "prediction")).collect()[0][0]
     assert 0 <= acc <= 100
+
+
+def test_no_usable_snapshot_means_zero_weights(spark, fresh_dir):
+    from riskweave import schemas
+    from riskweave.plans import saved_weights
+
+    # made-up tables for the test: one broken snapshot (a NaN weight) and two scoring rows
+    import datetime as dt
+    snap = [("old/output.csv", dt.datetime(2024, 1, 1), 0, "bias", float("nan")),
+            ("old/output.csv", dt.datetime(2024, 1, 1), 1, "TX_AMOUNT", 0.5)]
+    spark.createDataFrame(snap, schemas.SAVED_WEIGHTS).write.parquet(f"{fresh_dir}/saved_weights.parquet")
+    scoring = [tuple([f"ID{i}", None, 1, None, 2] + [None] * 12) for i in range(2)]
+    spark.createDataFrame(scoring, schemas.SCORING_TRANSACTIONS) \
+        .write.parquet(f"{fresh_dir}/scoring_transactions.parquet")
+    assert saved_weights.load_saved_weights(spark, fresh_dir).count() == 0
+    rows = saved_weights.perceptron_predict_saved(spark, fresh_dir).collect()
+    assert [(r["activation"], r["prediction"]) for r in rows] == [(0.0, 1), (0.0, 1)]
