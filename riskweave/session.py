@@ -9,9 +9,10 @@ without the setting gets a fresh temporary folder.
 
 from __future__ import annotations
 
-import os
 import tempfile
 import uuid
+import zipfile
+from pathlib import Path
 
 from pyspark.sql import SparkSession
 
@@ -47,44 +48,38 @@ def build_session(master: str | None = None, app_name: str = "riskweave",
     return builder.getOrCreate()
 
 
-def _is_local(spark: SparkSession) -> bool:
-    return spark.sparkContext.master.startswith("local")
+#: Work folders of local sessions that named none, by application.
+_LOCAL_ROOTS: dict[str, str] = {}
 
 
 def work_root(spark: SparkSession) -> str:
     """Shared folder for artifacts: the session's ``spark.checkpoint.dir``.
 
-    A local session without the setting gets a new temporary folder, which is
-    then also installed as the checkpoint folder.  A cluster session without
-    it is an error, because a machine-local folder is not visible to the
-    executors.
+    A session without that setting falls back to the folder given to
+    ``SparkContext.setCheckpointDir``; a local session without either gets a
+    new temporary folder.  A cluster session without either is an error,
+    because a machine-local folder is not visible to the executors.
     """
-    root = spark.conf.get("spark.checkpoint.dir", None)
+    sc = spark.sparkContext
+    root = (spark.conf.get("spark.checkpoint.dir", None) or _LOCAL_ROOTS.get(sc.applicationId)
+            or sc.getCheckpointDir())
     if not root:
-        root = spark.sparkContext.getCheckpointDir()
-    if root:
-        spark.sparkContext.setCheckpointDir(root)
-        return root.rstrip("/")
-    if not _is_local(spark):
-        raise RuntimeError("set spark.checkpoint.dir to a shared folder before running jobs")
-    root = tempfile.mkdtemp(prefix="riskweave-")
-    spark.conf.set("spark.checkpoint.dir", root)
-    spark.sparkContext.setCheckpointDir(root)
-    return root
+        if not sc.master.startswith("local") or sc.master.startswith("local-cluster"):
+            raise RuntimeError("set spark.checkpoint.dir to a shared folder before running jobs")
+        root = _LOCAL_ROOTS[sc.applicationId] = tempfile.mkdtemp(prefix="riskweave-")
+    if not sc.getCheckpointDir():
+        sc.setCheckpointDir(root)
+    return root.rstrip("/")
 
 
 def job_dir(spark: SparkSession, job: str, fresh: bool = False) -> str:
-    """Folder for one job's artifacts under :func:`work_root`.
+    """Folder for one job's artifacts under :func:`work_root`; Spark creates it.
 
     With ``fresh`` a new, unique subfolder is returned, for runs whose output
     must not meet an earlier run's files.
     """
     path = f"{work_root(spark)}/riskweave/{job}"
-    if fresh:
-        path = f"{path}/{uuid.uuid4().hex}"
-    if "://" not in path:
-        os.makedirs(path, exist_ok=True)
-    return path
+    return f"{path}/{uuid.uuid4().hex}" if fresh else path
 
 
 def ensure_checkpoint_dir(spark: SparkSession) -> None:
@@ -113,30 +108,17 @@ _SHIPPED: set[str] = set()
 def ship_package(spark: SparkSession) -> None:
     """Make this package importable by Python workers, as ``--py-files`` would.
 
-    The package folder is zipped once per application into the shared work
-    folder and registered with ``SparkContext.addPyFile``, so executors
-    running pandas functions can import it.
+    The package is zipped once per application in a temporary folder on the
+    driver; ``SparkContext.addPyFile`` copies it to every executor.
     """
-    import hashlib
-    import zipfile
-    from pathlib import Path
-
     sc = spark.sparkContext
     if sc.applicationId in _SHIPPED:
         return
     pkg = Path(__file__).resolve().parent
-    files = sorted(p for p in pkg.rglob("*") if p.is_file() and "__pycache__" not in p.parts)
-    digest = hashlib.sha1()
-    for p in files:
-        digest.update(str(p.relative_to(pkg)).encode())
-        digest.update(p.read_bytes())
-    target_dir = job_dir(spark, "pyfiles")
-    target = f"{target_dir}/riskweave-{digest.hexdigest()[:12]}.zip"
-    if not os.path.exists(target):
-        tmp = f"{target}.{uuid.uuid4().hex}.part"
-        with zipfile.ZipFile(tmp, "w", zipfile.ZIP_DEFLATED) as zf:
-            for p in files:
+    target = Path(tempfile.mkdtemp(prefix="riskweave-py-")) / f"{pkg.name}.zip"
+    with zipfile.ZipFile(target, "w", zipfile.ZIP_DEFLATED) as zf:
+        for p in sorted(pkg.rglob("*")):
+            if p.is_file() and "__pycache__" not in p.parts:
                 zf.write(p, f"{pkg.name}/{p.relative_to(pkg)}")
-        os.replace(tmp, target)
-    sc.addPyFile(target)
+    sc.addPyFile(str(target))
     _SHIPPED.add(sc.applicationId)
