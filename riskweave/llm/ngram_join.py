@@ -36,14 +36,13 @@ from pyspark.sql import functions as F
 from riskweave.llm.arrow_tasks import Rows, map_groups, map_texts
 from riskweave.llm.components import smallest_reachable
 from riskweave.llm.shared_keys import find_shared
-from riskweave.llm.tables import id_and_text, read_table
+from riskweave.llm.tables import id_and_text, read_table, store
 from riskweave.llm.word_codes import U64, mix, run_codes, words_of
-from riskweave.session import cut_lineage
 
 #: Words per n-gram, and least similarity of linked sets in percent.
 SIZE, PERCENT = 4, 85
 #: Occurrences in the corpus at which an n-gram counts as less rare.
-RARITY = (2, 16, 256)
+RARITY = (2, 32)
 #: N-grams that one group compares; larger meetings are cut into blocks.
 TASK_GRAMS = 4_000_000
 #: Sets whose counted overlaps are kept to bound those of others.
@@ -97,29 +96,28 @@ def describe_sets(texts: DataFrame) -> DataFrame:
                                 for a, n in zip(first, sizes)]
             return {"doc_id": batch.column("doc_id"), "n": sizes, "f1": total(mix(codes)),
                     "f2": total(mix(codes ^ U64(0x5851F42D4C957F2D))),
-                    "grams": [g.tobytes() for g in cut(may)], "leading": cut(leads)}
+                    "grams": [g.tobytes() for g in cut(may)], "leading": cut(leads),
+                    "held": np.bincount(text[may], minlength=batch.num_rows)}
         return work
 
     kind = texts.schema["doc_id"].dataType.simpleString()
     return map_texts(texts, make, f"doc_id {kind}, n long, f1 long, f2 long, grams binary, "
-                                  "leading array<long>")
+                                  "leading array<long>, held long")
 
 
 def meetings(sets: DataFrame) -> DataFrame:
-    """Sets by the hubs and blocks at which they meet: one group each for ``task``."""
-    own = (F.col("n") - F.octet_length("grams") / 8) / F.col("n")
-    leads = sets.select("id", own.alias("own"), F.explode("leading").alias("gram"))
+    """Where sets meet: their hubs, each cut into pairs of blocks that fit into a task."""
+    own = 1 - F.col("held") / F.col("n")
+    leads = sets.select("id", "held", own.alias("own"), F.explode("leading").alias("gram"))
     hubs = (leads.groupBy("gram").agg(F.min(F.struct("own", "id")).id.alias("hub"),
                                       F.count("*").alias("sets")).where("sets > 1"))
-    members = leads.join(hubs, "gram").select("hub", "id").distinct()
-    members = members.join(sets.select("id", "n", "grams"), "id")
-    load = members.groupBy("hub").agg(F.sum(F.octet_length("grams") / 8).alias("load"))
-    load = load.select("hub", F.ceil(F.col("load") * 2 / TASK_GRAMS).cast("int").alias("blocks"))
+    members = store(leads.join(hubs, "gram").select("hub", "id", "held").distinct(), "meetings")
+    load = members.groupBy("hub").agg(F.ceil(F.sum("held") * 2 / TASK_GRAMS).alias("blocks"))
     placed = members.join(load, "hub").withColumn("blocks", F.greatest("blocks", F.lit(1)))
-    placed = placed.withColumn("block", F.pmod(F.xxhash64("id"), F.col("blocks")).cast("int"))
+    placed = placed.withColumn("block", F.pmod(F.xxhash64("id"), F.col("blocks")))
     pairs = F.transform(F.sequence(F.lit(0), F.col("blocks") - 1), lambda other: F.struct(
         F.least("block", other).alias("low"), F.greatest("block", other).alias("high")))
-    return placed.withColumn("pair", F.explode(pairs)).select("hub", "pair", "id", "n", "grams")
+    return placed.select("hub", "id", F.explode(pairs).alias("pair")).select("hub", "pair.*", "id")
 
 
 class _Sets:
@@ -196,7 +194,7 @@ def _link(table: pa.Table) -> Rows:
 def link_sets(sets: DataFrame) -> DataFrame:
     """Pairs (a, b) of set ids that connect all linked sets."""
     tasks = 8 * int(sets.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    met = meetings(sets).select("hub", "pair.low", "pair.high", "id", "n", "grams")
+    met = meetings(sets.drop("grams")).join(sets.select("id", "n", "grams"), "id")
     met = met.withColumn("task", F.pmod(F.xxhash64("hub", "low", "high"), F.lit(tasks)))
     return map_groups(met, "task", _link, "a long, b long")
 
@@ -207,11 +205,11 @@ def group_similar(docs: DataFrame) -> DataFrame:
     ``doc_id`` has to be a whole number.
     """
     texts = id_and_text(docs).withColumn("doc_id", F.col("doc_id").cast("long"))
-    described = cut_lineage(describe_sets(texts))
-    groups = described.where("n > 0").groupBy("f1", "f2", "n").agg(
-        F.min("doc_id").alias("id"), F.first("grams").alias("grams"),
-        F.first("leading").alias("leading"))
-    reached = smallest_reachable(link_sets(groups))
+    described = store(describe_sets(texts), "sets")
+    groups = store(described.where("n > 0").groupBy("f1", "f2", "n").agg(
+        F.min("doc_id").alias("id")), "distinct_sets")
+    sets = described.withColumnRenamed("doc_id", "id").join(groups.select("id"), "id", "left_semi")
+    reached = smallest_reachable(link_sets(sets))
     names = groups.select("f1", "f2", "n", "id").join(
         reached.withColumnsRenamed({"a": "id", "b": "smallest"}), "id", "left")
     names = names.select("f1", "f2", "n", F.coalesce("smallest", "id").alias("smallest"))
