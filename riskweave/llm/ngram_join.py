@@ -69,25 +69,25 @@ def gram_sets(texts: list[bytes], size: int = SIZE) -> tuple[np.ndarray, np.ndar
     return codes[new], text[new]
 
 
-def least_overlap(one: np.ndarray, other: np.ndarray, percent: int = PERCENT) -> np.ndarray:
+def least_overlap(one: np.ndarray, other: np.ndarray, percent: int) -> np.ndarray:
     """Smallest intersection that links sets of these sizes."""
     return -(-percent * (one + other) // (100 + percent))
 
 
-def describe_sets(texts: DataFrame) -> DataFrame:
+def describe_sets(texts: DataFrame, size: int = SIZE, percent: int = PERCENT) -> DataFrame:
     """Per document: set size, fingerprint, n-grams others may share, and the leading ones."""
     shared = texts.sparkSession.sparkContext.broadcast(
-        find_shared(texts, lambda raw: gram_sets(raw)[0], RARITY))
+        find_shared(texts, lambda raw: gram_sets(raw, size)[0], RARITY))
 
     def make():
         def work(batch):
-            codes, text = gram_sets(batch.column("text").to_pylist())
+            codes, text = gram_sets(batch.column("text").to_pylist(), size)
             level = shared.value.reached(codes)
             order = np.lexsort((codes, level, text))
             codes, level, text = codes[order], level[order], text[order]
             sizes = np.bincount(text, minlength=batch.num_rows)
             first = np.cumsum(sizes) - sizes
-            leading = sizes - -(-PERCENT * sizes // 100) + 1
+            leading = sizes - -(-percent * sizes // 100) + 1
             may = level > 0
             leads = may & (np.arange(len(codes)) - first[text] < leading[text])
             total = lambda x: np.array([x[a:a + n].sum(dtype=U64) for a, n in zip(first, sizes)],
@@ -142,14 +142,14 @@ class _Sets:
         at = np.arange(size.sum()) + np.repeat(begin - (np.cumsum(size) - size), size)
         return np.bincount(self.owners[at], minlength=len(self.ids))
 
-    def links(self) -> list[tuple[int, int]]:
+    def links(self, percent: int) -> list[tuple[int, int]]:
         """Linked pairs that connect everything that is linked."""
         n = len(self.ids)
         group, found = np.arange(n), []
         counted: list[tuple[int, np.ndarray]] = []
         own = 1 - self.held / self.sizes
-        last = np.searchsorted(self.sizes * PERCENT, self.sizes * 100, side="right")
-        first = np.searchsorted(self.sizes * 100, self.sizes * PERCENT, side="left")
+        last = np.searchsorted(self.sizes * percent, self.sizes * 100, side="right")
+        first = np.searchsorted(self.sizes * 100, self.sizes * percent, side="left")
         done = np.zeros(n, bool)
         for i in np.lexsort((self.ids, own)):
             block = np.arange(first[i], last[i])
@@ -157,7 +157,7 @@ class _Sets:
             done[i] = True
             if not len(block):
                 continue
-            need = least_overlap(self.sizes[i], self.sizes[block])
+            need = least_overlap(self.sizes[i], self.sizes[block], percent)
             linked, open_ = np.zeros(len(block), bool), np.ones(len(block), bool)
             if counted:
                 k, near = max(counted, key=lambda c: c[1][i])
@@ -175,7 +175,7 @@ class _Sets:
         return found
 
 
-def _link(table: pa.Table) -> Rows:
+def _link(table: pa.Table, percent: int) -> Rows:
     """Compare all sets that meet in one task, hub by hub."""
     column = lambda name: table.column(name).to_numpy()
     hub, low, high = column("hub"), column("low"), column("high")
@@ -187,29 +187,31 @@ def _link(table: pa.Table) -> Rows:
     for rows in np.split(order, cuts):
         if len(rows) > 1:
             sets = [np.frombuffer(grams[int(r)].as_py(), U64) for r in rows]
-            found += _Sets(ids[rows], sizes[rows], sets).links()
+            found += _Sets(ids[rows], sizes[rows], sets).links(percent)
     return {"a": [a for a, _ in found], "b": [b for _, b in found]}
 
 
-def link_sets(sets: DataFrame) -> DataFrame:
+def link_sets(sets: DataFrame, percent: int = PERCENT) -> DataFrame:
     """Pairs (a, b) of set ids that connect all linked sets."""
     tasks = 8 * int(sets.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     met = meetings(sets.drop("grams")).join(sets.select("id", "n", "grams"), "id")
     met = met.withColumn("task", F.pmod(F.xxhash64("hub", "low", "high"), F.lit(tasks)))
-    return map_groups(met, "task", _link, "a long, b long")
+    return map_groups(met, "task", lambda table: _link(table, percent), "a long, b long")
 
 
-def group_similar(docs: DataFrame) -> DataFrame:
+def group_similar(docs: DataFrame, size: int = SIZE, percent: int = PERCENT) -> DataFrame:
     """Per document: set size and the smallest doc_id that its links reach.
 
+    Sets of ``size`` words an n-gram link from a similarity of ``percent`` on.
+
     ``doc_id`` has to be a whole number.
     """
     texts = id_and_text(docs).withColumn("doc_id", F.col("doc_id").cast("long"))
-    described = store(describe_sets(texts), "sets")
+    described = store(describe_sets(texts, size, percent), "sets")
     groups = store(described.where("n > 0").groupBy("f1", "f2", "n").agg(
         F.min("doc_id").alias("id")), "distinct_sets")
     sets = described.withColumnRenamed("doc_id", "id").join(groups.select("id"), "id", "left_semi")
-    reached = smallest_reachable(link_sets(sets))
+    reached = smallest_reachable(link_sets(sets, percent))
     names = groups.select("f1", "f2", "n", "id").join(
         reached.withColumnsRenamed({"a": "id", "b": "smallest"}), "id", "left")
     names = names.select("f1", "f2", "n", F.coalesce("smallest", "id").alias("smallest"))

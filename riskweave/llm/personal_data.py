@@ -129,7 +129,8 @@ def find_instances(docs: DataFrame) -> DataFrame:
     apart = lambda w: ~F.exists("base", lambda b: (b.start < w.end) & (w.start < b.end))
     spans = F.concat("base", F.filter("words", apart))
     return (scanned.withColumn("spans", spans)
-            .select("doc_id", "base", F.transform("spans", _instance).alias("instances"))
+            .select("doc_id", F.xxhash64("text").alias("digest"), "base",
+                    F.transform("spans", _instance).alias("instances"))
             .withColumn("row", F.monotonically_increasing_id()))
 
 
@@ -150,7 +151,10 @@ def trusted_patterns(instances: DataFrame) -> DataFrame:
 
 
 def find_personal_data(docs: DataFrame) -> DataFrame:
-    """Per row: ``base`` spans, and ``found``: those that bootstrapping adds, kind ``id``."""
+    """Per row: ``base`` spans, and ``found``: those that bootstrapping adds, kind ``id``.
+
+    ``digest`` is the text's hash, which tells rows of one id apart.
+    """
     instances = store(find_instances(docs), "instances")
     open_ = instances.select("row", F.explode("instances").alias("i")).where("i.kind = 'id'")
     marked = open_.select("row", "i.start", "i.end", F.explode("i.patterns").alias("pattern"))
@@ -161,7 +165,7 @@ def find_personal_data(docs: DataFrame) -> DataFrame:
     found = hits.unionByName(known).groupBy("row").agg(F.sort_array(F.collect_set("span"))
                                                        .alias("found"))
     return instances.join(found, "row", "left").select(
-        "doc_id", "base", F.coalesce("found", F.expr("array()")).alias("found"))
+        "doc_id", "digest", "base", F.coalesce("found", F.expr("array()")).alias("found"))
 
 
 def mask(text: Column, spans: Column) -> Column:
@@ -179,6 +183,24 @@ def mask(text: Column, spans: Column) -> Column:
         end.done, F.substring(text, end.at + 1, F.char_length(text))))
 
 
+def mask_documents(docs: DataFrame) -> DataFrame:
+    """``docs`` with all personal data in ``text`` masked; n_chars, if present, follows.
+
+    Spans are looked up by id and text, so only documents that hold any change.
+    """
+    found = find_personal_data(docs).where(F.size("base") + F.size("found") > 0)
+    spans = found.select(F.col("doc_id").alias("_id"), F.col("digest").alias("_digest"),
+                         F.concat("base", "found").alias("_spans")).dropDuplicates(["_id", "_digest"])
+    marked = docs.join(store(spans, "personal_data"), (F.col("doc_id") == F.col("_id"))
+                       & (F.xxhash64("text") == F.col("_digest")), "left")
+    text = F.when(F.col("_spans").isNull(), F.col("text")).otherwise(mask(F.col("text"), "_spans"))
+    changed = marked.withColumn("text", text)
+    if "n_chars" in docs.columns:
+        size = F.when(F.col("_spans").isNull(), F.col("n_chars")).otherwise(F.char_length("text"))
+        changed = changed.withColumn("n_chars", size)
+    return changed.select(docs.columns)
+
+
 def personal_data_spans(spark: SparkSession, data_dir: str) -> DataFrame:
     """Counts, digests and spans of personal data in every whole text of ``documents``."""
     found = find_personal_data(read_table(spark, data_dir, "documents"))
