@@ -17,8 +17,8 @@ from riskweave.session import ship_package
 #: many bytes of text.
 SLICE_ROWS, SLICE_BYTES = 512, 4_000_000
 
-#: Columns of equal length, by name.
-Rows = dict[str, list]
+#: Columns of equal length, by name: lists, NumPy or Arrow arrays.
+Rows = dict[str, object]
 
 
 def slices(batch: pa.RecordBatch, text: str) -> Iterator[pa.RecordBatch]:
@@ -39,7 +39,10 @@ def arrow_schema_of(schema: str) -> pa.Schema:
 
 
 def to_batch(rows: Rows, schema: pa.Schema) -> pa.RecordBatch:
-    return pa.RecordBatch.from_arrays([pa.array(rows[f.name], type=f.type) for f in schema],
+    def column(values, kind: pa.DataType) -> pa.Array:
+        return values.cast(kind) if isinstance(values, pa.Array) else pa.array(values, type=kind)
+
+    return pa.RecordBatch.from_arrays([column(rows[f.name], f.type) for f in schema],
                                       schema=schema)
 
 

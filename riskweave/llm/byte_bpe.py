@@ -24,6 +24,7 @@ from itertools import chain
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import regex
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -58,14 +59,29 @@ def read_ranks(content: bytes) -> dict[bytes, int]:
     return {base64.b64decode(token): int(rank) for token, rank in pairs}
 
 
+class Sequences:
+    """Many short sequences in one array, to be joined in any order."""
+
+    def __init__(self, values: np.ndarray, sizes: np.ndarray):
+        self.values, self.ends = values, np.cumsum(sizes)
+        self.sizes = np.asarray(sizes, np.int64)
+
+    def join(self, which: np.ndarray) -> np.ndarray:
+        """Values of the sequences ``which``, one after the other."""
+        sizes = self.sizes[which]
+        shift = self.ends[which] - np.cumsum(sizes)
+        return self.values[np.arange(sizes.sum()) + np.repeat(shift, sizes)]
+
+
 class ByteBpe:
     """Encoder and decoder of one vocabulary."""
 
     def __init__(self, content: bytes, pattern: str = PATTERN):
         ranks = read_ranks(content)
-        self.token_bytes = {rank: token for token, rank in ranks.items()}
-        self._sizes = np.zeros(max(self.token_bytes) + 1, np.int64)
-        self._sizes[list(self.token_bytes)] = [len(t) for t in self.token_bytes.values()]
+        self._token_bytes = {rank: token for token, rank in ranks.items()}
+        by_id = [self._token_bytes.get(i, b"") for i in range(max(self._token_bytes) + 1)]
+        self.tokens = Sequences(np.frombuffer(b"".join(by_id), np.uint8),
+                                np.fromiter(map(len, by_id), np.int64, len(by_id)))
         self._split = regex.compile(pattern.replace(r"\s", r"\p{White_Space}")
                                     .replace(r"\S", r"\P{White_Space}"))
         table = dict(enumerate(byte_characters()))
@@ -77,39 +93,58 @@ class ByteBpe:
         self._bpe = Tokenizer(models.BPE({shown(t): r for t, r in ranks.items()}, merges,
                                          ignore_merges=True))
         self._bpe.pre_tokenizer = pre_tokenizers.ByteLevel(add_prefix_space=False, use_regex=False)
-        self._known: dict[str, list[int]] = {}
+        self._forget()
+
+    def _forget(self) -> None:
+        self._known: dict[str, int] = {}
+        self._pieces = Sequences(np.empty(0, np.int32), np.empty(0, np.int64))
+
+    def _learn(self, pieces: set[str]) -> None:
+        """Encode pieces not met before and keep their ids."""
+        new = sorted(pieces.difference(self._known))
+        if len(self._known) + len(new) > REMEMBERED:
+            self._forget()
+            new = sorted(pieces)
+        if new:
+            ids = [e.ids for e in self._bpe.encode_batch(new, add_special_tokens=False)]
+            self._known.update(zip(new, range(len(self._known), len(self._known) + len(new))))
+            old = self._pieces
+            self._pieces = Sequences(
+                np.concatenate([old.values, np.fromiter(chain.from_iterable(ids), np.int32)]),
+                np.concatenate([old.sizes, np.fromiter(map(len, ids), np.int64, len(ids))]))
+
+    def encode_all(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        """Ids of all texts, one after the other, and the number of ids of each."""
+        split = [self._split.findall(text) for text in texts]
+        pieces = list(chain.from_iterable(split))
+        self._learn(set(pieces))
+        which = np.fromiter(map(self._known.__getitem__, pieces), np.int64, len(pieces))
+        ends = np.cumsum(np.concatenate([[0], self._pieces.sizes[which]]))
+        cuts = np.cumsum([0, *map(len, split)])
+        return self._pieces.join(which), np.diff(ends[cuts])
 
     def encode(self, text: str) -> list[int]:
-        pieces = self._split.findall(text)
-        known = self._known
-        new = list({p for p in pieces if p not in known})
-        if new:
-            if len(known) > REMEMBERED:
-                known.clear()
-                new = list(set(pieces))
-            found = self._bpe.encode_batch(new, add_special_tokens=False)
-            known.update(zip(new, (e.ids for e in found)))
-        return list(chain.from_iterable(map(known.__getitem__, pieces)))
-
-    def offsets(self, text: bytes, ids: list[int]) -> tuple[np.ndarray, np.ndarray]:
+        return self.encode_all([text])[0].tolist()
+
+    def offsets(self, text: bytes, ids: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """First character and end (exclusive) of each token in the text.
 
         Tokens that share a split character both cover it.
         """
         starts_char = (np.frombuffer(text, np.uint8) & 0xC0) != 0x80
         char = np.cumsum(starts_char) - 1
-        sizes = self._sizes[np.asarray(ids, np.int64)]
+        sizes = self.tokens.sizes[ids]
         ends = np.cumsum(sizes)
         return char[ends - sizes], char[ends - 1] + 1
 
     def decode(self, ids: Iterable[int]) -> bytes:
-        return b"".join(map(self.token_bytes.__getitem__, ids))
+        return self.tokens.join(np.fromiter(ids, np.int64)).tobytes()
 
     def decode_stream(self, ids: Iterable[int]) -> Iterator[str]:
         """Text of each token in turn; a split character comes with its last token."""
         decoder = codecs.getincrementaldecoder("utf-8")("replace")
         for i in ids:
-            yield decoder.decode(self.token_bytes[i])
+            yield decoder.decode(self._token_bytes[i])
         if rest := decoder.decode(b"", final=True):
             yield rest
 
@@ -136,11 +171,16 @@ def encode(docs: DataFrame, vocabulary: bytes, offsets: bool = False) -> DataFra
 
         def work(batch):
             texts = batch.column("text").to_pylist()
-            ids = [bpe.encode(raw.decode()) for raw in texts]
-            out = {"doc_id": batch.column("doc_id"), "ids": ids}
+            ids, sizes = bpe.encode_all([raw.decode() for raw in texts])
+            ends = np.cumsum(sizes)
+            cuts = np.concatenate([[0], ends]).astype(np.int32)
+            listed = lambda values: pa.ListArray.from_arrays(cuts, pa.array(values, pa.int32()))
+            out = {"doc_id": batch.column("doc_id"), "ids": listed(ids)}
             if offsets:
-                spans = [bpe.offsets(raw, i) if i else ((), ()) for raw, i in zip(texts, ids)]
-                out |= {"starts": [s for s, _ in spans], "ends": [e for _, e in spans]}
+                spans = [bpe.offsets(raw, ids[end - n:end]) if n else (ids[:0], ids[:0])
+                         for raw, n, end in zip(texts, sizes, ends)]
+                out |= {"starts": listed(np.concatenate([s for s, _ in spans])),
+                        "ends": listed(np.concatenate([e for _, e in spans]))}
             return out
         return work
 
@@ -161,8 +201,13 @@ def decode(encoded: DataFrame, vocabulary: bytes) -> DataFrame:
         for batch in batches:
             for start in range(0, batch.num_rows, DECODE_ROWS):
                 part = batch.slice(start, DECODE_ROWS)
-                texts = [bpe.decode(ids or ()) for ids in part.column("ids").to_pylist()]
-                yield part.append_column("decoded", pa.array(texts, pa.binary()))
+                ids = part.column("ids")
+                flat = ids.flatten().to_numpy()
+                ends = np.cumsum(np.concatenate([[0], bpe.tokens.sizes[flat]]))
+                cuts = ends[np.cumsum([0, *pc.list_value_length(ids).fill_null(0).to_numpy()])]
+                texts = pa.Array.from_buffers(pa.binary(), len(part), [
+                    None, pa.py_buffer(cuts.astype(np.int32)), pa.py_buffer(bpe.tokens.join(flat))])
+                yield part.append_column("decoded", texts)
 
     schema = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in encoded.schema)
     return encoded.mapInArrow(run, f"{schema}, decoded binary")
