@@ -44,8 +44,9 @@ def left_join_dimension(fact: DataFrame, dim: DataFrame, key: str,
     if spread_nulls:
         salt = F.when(F.col(key).isNull(),
                       1 + F.pmod(F.xxhash64(*[F.col(c) for c in out_fact]), F.lit(NULL_KEY_SPREAD)))
-        f = f.withColumn("__salt", F.coalesce(salt, F.lit(0)))
-        d = d.withColumn("__dsalt", F.lit(0))
+        f = f.withColumn("__salt", F.coalesce(salt, F.lit(0)).cast("long"))
+        # Always 0, but computed from the key: a constant would drop out of the shuffle keys.
+        d = d.withColumn("__dsalt", F.pmod(F.xxhash64(dk), F.lit(1)))
         cond = (f[key] == d[dk]) & (f["__salt"] == d["__dsalt"])
     else:
         cond = f[key] == d[dk]

@@ -157,5 +157,5 @@ def random_folds(df: DataFrame, group_cols: Sequence[str], key_cols: Sequence[st
                                                     lambda f: f.cast("long") * size))
     ranked = running_totals(df, ["_hkey", *rest], group_cols=group_cols, weight_cols=["w"],
                             bucket_cols=["_hkey"])
-    ranked = ranked.join(sizes, on=group_cols, how="inner")
+    ranked = ranked.join(F.broadcast(sizes), on=group_cols, how="inner")
     return split_by_intervals(ranked, "_starts", "_total", fold=fold).drop("_hkey")
