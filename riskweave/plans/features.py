@@ -106,8 +106,10 @@ def prepare_perceptron_table(fact: DataFrame, dims: dict[str, DataFrame],
                              indicators: list[encode.Indicator]) -> DataFrame:
     """Enrich, keep the perceptron columns, one-hot encode, parse TX_TS, truncate numbers.
 
-    Text columns that are not encoded stay as text; the label is kept last
-    and is never encoded.
+    ``indicators`` holds 0 or 1 for every kept indicator, in the order of the
+    feature list: category names that differ only in case could not be column
+    names side by side.  Text columns that are not encoded stay as text; the
+    label is kept last and is never encoded.
     """
     cols = perceptron_columns(fact, dims)
     text = [c for c in schemas.PERCEPTRON_COLUMNS
@@ -117,7 +119,7 @@ def prepare_perceptron_table(fact: DataFrame, dims: dict[str, DataFrame],
         parse_local_timestamp("TX_TS").alias("TX_TS"),
         *[truncate_toward_zero(a).alias(a) for a in schemas.AMOUNTS],
         *text,
-        *encode.indicator_columns(indicators),
+        F.array(*encode.indicator_columns(indicators)).alias("indicators"),
         schemas.LABEL,
     )
 

@@ -183,10 +183,20 @@ def cv_auc_by_fold(spark: SparkSession, table: DataFrame, grown: dict[int, trees
                     "valid_auc"))
 
 
+#: Gaps that agree to so many decimals are ties.
+GAP_DECIMALS = 12
+
+
 def sweep_from_folds(by_fold: DataFrame) -> DataFrame:
     """Mean train and validation AUC over folds and their gap, per leaf budget."""
-    return (by_fold.groupBy("leaves").agg(F.avg("train_auc").alias("train_auc"),
-                                          F.avg("valid_auc").alias("valid_auc"))
+    def mean(name: str):
+        # summed in fold order, so the last bits don't depend on the order of the rows
+        scores = F.array_sort(F.collect_list(F.when(F.col(name).isNotNull(),
+                                                    F.struct("fold", F.col(name).alias("auc")))))
+        total = F.aggregate(scores, F.lit(0.0), lambda done, s: done + s.auc)
+        return F.when(F.size(scores) > 0, total / F.size(scores)).alias(name)
+
+    return (by_fold.groupBy("leaves").agg(mean("train_auc"), mean("valid_auc"))
             .withColumn("gap", F.col("train_auc") - F.col("valid_auc"))
             .select("leaves", "train_auc", "valid_auc", "gap"))
 
@@ -198,7 +208,7 @@ def choose_budget(sweep_rows: list, default: int = DEFAULT_BUDGET) -> tuple[int,
         g = r["gap"]
         if g is None or g != g:
             continue
-        if best_gap is None or g < best_gap:
+        if best_gap is None or round(g, GAP_DECIMALS) < round(best_gap, GAP_DECIMALS):
             best, best_gap = int(r["leaves"]), float(g)
     return best, best_gap
 
