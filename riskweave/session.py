@@ -9,6 +9,7 @@ without the setting gets a fresh temporary folder.
 
 from __future__ import annotations
 
+import hashlib
 import tempfile
 import uuid
 import zipfile
@@ -82,6 +83,22 @@ def job_dir(spark: SparkSession, job: str, fresh: bool = False) -> str:
     return f"{path}/{uuid.uuid4().hex}" if fresh else path
 
 
+#: Part of every state folder's name; raised when what jobs keep there changes.
+STATE_VERSION = 1
+
+
+def state_dir(spark: SparkSession, job: str, data_dir: str) -> str:
+    """The folder where a job over ``data_dir`` keeps its progress from run to run."""
+    name = hashlib.sha256(data_dir.rstrip("/").encode()).hexdigest()[:16]
+    return f"{job_dir(spark, job)}/v{STATE_VERSION}-{name}"
+
+
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether a file or folder exists, on whatever storage Spark reads."""
+    place = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return place.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(place)
+
+
 def ensure_checkpoint_dir(spark: SparkSession) -> None:
     """Make sure ``DataFrame.checkpoint`` has a reliable folder to write to."""
     work_root(spark)

@@ -1,7 +1,7 @@
 """Structured Streaming jobs over transaction files as they arrive.
 
-Transactions are read with ``readStream`` from a folder, one table's files
-picked by name (``pathGlobFilter``), with the declared schema.  Every query
+Transactions are read with ``readStream`` with the declared schema; a table is
+one file, several files, or folders of part files that start with its name.  Every query
 keeps its progress (and any aggregation state) in a checkpoint folder, so a
 stopped query resumes where it stopped: files already processed are not read
 again and results are neither lost nor repeated.  Results go to Parquet
@@ -24,18 +24,18 @@ from riskweave.operators import perceptron as pt
 from riskweave.operators import weights as wt
 from riskweave.operators.enrich import enrich_for_features
 from riskweave.operators.profile import labelled
-from riskweave.session import job_dir
+from riskweave.session import path_exists
+from riskweave.session import state_dir as progress_dir
 from riskweave.sources import sinks, tables
 
 
 def read_stream(spark: SparkSession, folder: str, name: str,
                 max_files_per_trigger: int | None = None) -> DataFrame:
-    """Stream the files of table ``name`` (``<name>*.parquet``) from ``folder``."""
-    reader = spark.readStream.schema(schemas.TABLE_SCHEMAS[name]) \
-        .option("pathGlobFilter", f"{name}*.parquet")
+    """Stream table ``name``: every file or folder ``<name>*.parquet`` in ``folder``."""
+    reader = spark.readStream.schema(schemas.TABLE_SCHEMAS[name])
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    return reader.parquet(folder)
+    return reader.parquet(f"{folder.rstrip('/')}/{name}*.parquet")
 
 
 def _run(writer, trigger_once: bool = True):
@@ -50,19 +50,21 @@ def stream_class_counts_by_file(spark: SparkSession, data_dir: str,
     """Running fraud-label counts per training file over a stream of labelled rows.
 
     The counts are streaming aggregation state in the checkpoint; each
-    micro-batch replaces the output table with the complete current counts.
+    micro-batch writes the complete current counts, and the latest are returned.
     """
-    state_dir = state_dir or job_dir(spark, "stream_class_counts_by_file", fresh=True)
+    state_dir = state_dir or progress_dir(spark, "stream_class_counts_by_file", data_dir)
     out = f"{state_dir}/counts"
     stream = labelled(read_stream(spark, data_dir, "card_transactions"))
     counts = stream.groupBy(schemas.SOURCE_FILE, schemas.LABEL).agg(F.count(F.lit(1)).alias("n"))
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        sinks.write_report(batch, out)
+        sinks.write_report(batch, f"{out}/batch={batch_id}")
 
     _run(counts.writeStream.outputMode("complete")
          .option("checkpointLocation", f"{state_dir}/checkpoint").foreachBatch(write))
-    return spark.read.parquet(out).select(schemas.SOURCE_FILE, schemas.LABEL, "n")
+    saved = spark.read.parquet(out)
+    last = saved.agg(F.max("batch")).first()[0]
+    return saved.where(F.col("batch") == last).select(schemas.SOURCE_FILE, schemas.LABEL, "n")
 
 
 def stream_enrich_transactions(spark: SparkSession, data_dir: str,
@@ -72,7 +74,7 @@ def stream_enrich_transactions(spark: SparkSession, data_dir: str,
     Stream-static left joins against the three dimension tables; the file
     sink with its checkpoint writes every arrived row exactly once.
     """
-    state_dir = state_dir or job_dir(spark, "stream_enrich_transactions", fresh=True)
+    state_dir = state_dir or progress_dir(spark, "stream_enrich_transactions", data_dir)
     out = f"{state_dir}/enriched"
     stream = read_stream(spark, data_dir, "card_transactions")
     fact_cols = [schemas.ID, schemas.SOURCE_FILE, schemas.LABEL, *schemas.AMOUNTS]
@@ -88,7 +90,7 @@ def stream_enrich_transactions(spark: SparkSession, data_dir: str,
 def stream_score_saved_weights(spark: SparkSession, data_dir: str,
                                state_dir: str | None = None) -> DataFrame:
     """Score scoring transactions as they arrive with the latest usable saved weights."""
-    state_dir = state_dir or job_dir(spark, "stream_score_saved_weights", fresh=True)
+    state_dir = state_dir or progress_dir(spark, "stream_score_saved_weights", data_dir)
     out = f"{state_dir}/scores"
     weights = wt.collect_weights(wt.latest_usable(tables.saved_weights(spark, data_dir)))
     stream = read_stream(spark, data_dir, "scoring_transactions")
@@ -112,7 +114,7 @@ def warm_start(saved: list[tuple[int, str, float]], slots: list[str]) -> list[fl
 
 def stream_incremental_perceptron(spark: SparkSession, data_dir: str,
                                   state_dir: str | None = None, rate: float = pt.RATE,
-                                  epochs: int = pt.EPOCHS, shard_rows: int = 8192) -> DataFrame:
+                                  epochs: int = pt.EPOCHS) -> DataFrame:
     """Update perceptron weights batch by batch as labelled files arrive.
 
     The stream starts from the latest usable saved snapshot (matched to the
@@ -122,7 +124,7 @@ def stream_incremental_perceptron(spark: SparkSession, data_dir: str,
     is skipped.  The vocabulary is fixed when the stream starts, from the
     labelled rows present then; later categories have no slot.
     """
-    state_dir = state_dir or job_dir(spark, "stream_incremental_perceptron", fresh=True)
+    state_dir = state_dir or progress_dir(spark, "stream_incremental_perceptron", data_dir)
     present = labelled(tables.card_transactions(spark, data_dir))
     indicators = encode.fitted_indicators(encode.vocabulary(present))
     slots = [s.feature for s in encode.perceptron_slots(indicators)]
@@ -131,14 +133,12 @@ def stream_incremental_perceptron(spark: SparkSession, data_dir: str,
     snaps = f"{state_dir}/snapshots"
 
     def latest_snapshot():
-        try:
-            rows = spark.read.parquet(snaps).orderBy(F.col("batch").desc(), "position").collect()
-        except Exception:
+        if not path_exists(spark, snaps):
             return None, None
-        if not rows:
-            return None, None
-        last = rows[0]["batch"]
-        return last, [r["weight"] for r in rows if r["batch"] == last]
+        saved = spark.read.parquet(snaps)
+        last = saved.agg(F.max("batch")).first()[0]
+        rows = saved.where(F.col("batch") == last).orderBy("position").collect()
+        return last, [r["weight"] for r in rows]
 
     def update(batch: DataFrame, batch_id: int) -> None:
         last, w = latest_snapshot()
@@ -146,7 +146,7 @@ def stream_incremental_perceptron(spark: SparkSession, data_dir: str,
             return
         if w is not None:
             state["weights"] = w
-        rows = labelled(batch)
+        rows = labelled(batch).persist()
         files = [r[schemas.SOURCE_FILE] for r in
                  rows.select(schemas.SOURCE_FILE).distinct().orderBy(schemas.SOURCE_FILE).collect()]
         current = state["weights"]
@@ -155,8 +155,9 @@ def stream_incremental_perceptron(spark: SparkSession, data_dir: str,
             keys = part.groupBy(schemas.ID, *schemas.AMOUNTS, *schemas.ENCODED_COLUMNS,
                                 schemas.LABEL).agg(F.count(F.lit(1)).alias("w"))
             fitted = pt.fit_sharded(pt.training_frame(keys, count="w"), indicators, rate, epochs,
-                                    start=current, shard_rows=shard_rows, mix_every=epochs)
+                                    start=current, shard_rows=None)
             current = [w for _, _, w in fitted]
+        rows.unpersist()
         wt.require_usable([(i, s, v) for i, (s, v) in enumerate(zip(slots, current))])
         snap = spark.createDataFrame(
             [(batch_id, i, s, v) for i, (s, v) in enumerate(zip(slots, current))],

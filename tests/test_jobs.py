@@ -1,5 +1,7 @@
 """Whole jobs on the smallest tables: resumable training, streams, CV bookkeeping."""
 
+from pathlib import Path
+
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
@@ -50,7 +52,7 @@ def test_resume_rejects_a_broken_snapshot(spark, data_root, fresh_dir):
     d = str(data_root / "sf0.001")
     perceptron_jobs.train_incremental(spark, d, fresh_dir, epochs=2, max_files=1)
     # overwrite the saved snapshot with one missing weight, as a damaged file would be
-    path = f"{fresh_dir}/snapshots/file=00000"
+    path = str(next(Path(fresh_dir, "snapshots").glob("file=*")))
     snap = spark.read.parquet(path).withColumn(
         "weight", F.when(F.col("position") == 1, F.lit(None)).otherwise(F.col("weight")))
     rows = snap.collect()
