@@ -83,6 +83,13 @@ def job_dir(spark: SparkSession, job: str, fresh: bool = False) -> str:
     return f"{path}/{uuid.uuid4().hex}" if fresh else path
 
 
+def names_in(spark: SparkSession, folder: str) -> list[str]:
+    """Names of the files and folders in ``folder``, in order."""
+    place = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(folder)
+    files = place.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return sorted(found.getPath().getName() for found in files.listStatus(place))
+
+
 #: Part of every state folder's name; raised when what jobs keep there changes.
 STATE_VERSION = 1
 
