@@ -53,13 +53,13 @@ def weighted_training_table(spark: SparkSession, data_dir: str) -> DataFrame:
     return cut_lineage(folding.collapse_copies(rows, [*FEATURES, LABEL]))
 
 
-def folded_training_table(spark: SparkSession, data_dir: str, k: int = K_FOLDS) -> DataFrame:
+def folded_training_table(rows: DataFrame, k: int = K_FOLDS) -> DataFrame:
     """Distinct (features, label, fold) rows with copy counts, checkpointed.
 
     Folds are stratified and unshuffled, in TX_ID order, over the enriched
     rows (join copies included).
     """
-    rows = _features_as_double(enriched_tree_rows(spark, data_dir))
+    rows = _features_as_double(rows)
     keys = folding.collapse_copies(rows, [schemas.ID, LABEL, *FEATURES])
     f = folding.stratified_folds(keys, LABEL, [schemas.ID], k=k, weight="w")
     table = f.groupBy(*FEATURES, LABEL, "fold").agg(F.sum("w").cast("long").alias("w"))
@@ -214,7 +214,13 @@ def choose_budget(sweep_rows: list, default: int = DEFAULT_BUDGET) -> tuple[int,
 
 
 def _cv(spark: SparkSession, data_dir: str, with_full: bool, max_leaves: int = MAX_LEAVES):
-    table = folded_training_table(spark, data_dir)
+    return cross_validate_rows(spark, enriched_tree_rows(spark, data_dir), with_full, max_leaves)
+
+
+def cross_validate_rows(spark: SparkSession, rows: DataFrame, with_full: bool,
+                        max_leaves: int = MAX_LEAVES):
+    """Folded table of ``rows``, the grown trees, and AUC by leaf budget and fold."""
+    table = folded_training_table(rows)
     grown = grow(table, fold_members(K_FOLDS, with_full), max_leaves)
     by_fold = cv_auc_by_fold(spark, table, grown, K_FOLDS, max_leaves).persist()
     return table, grown, by_fold

@@ -104,7 +104,7 @@ def test_pluggable_cross_validation_matches_the_tree_job(spark, data_root):
     from riskweave.operators.learners import BalancedTreeClassifier, cross_validate
 
     d = str(data_root / "sf0.001")
-    table = tree_jobs.folded_training_table(spark, d)
+    table = tree_jobs.folded_training_table(tree_jobs.enriched_tree_rows(spark, d))
     rows = folding.explode_weights(table)
     learner = BalancedTreeClassifier(tree_jobs.FEATURES, max_leaves=2)
     got = {r["fold"]: (r["train_score"], r["valid_score"])
