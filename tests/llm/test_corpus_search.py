@@ -16,7 +16,8 @@ def test_repeated_passages_match_a_plain_count(spark):
     texts = [*ODD, f"{prose(52, 40)} {shared} {prose(53, 10)}", f"{shared} {prose(54, 70)}", line,
              f"x {line}", prose(55, 34), prose(55, 34), "same " * 36, "a b " * 40,
              f"{line} {prose(56, 5)} {line}"]
-    got = {r.doc_id: r for r in repeated_passages.remove_repeated(documents(spark, texts, False)).collect()}
+    removed = repeated_passages.remove_repeated(documents(spark, texts, False))
+    got = {r.doc_id: r for r in removed.collect()}
     split = [(text or "").encode().split() for text in texts]
     starts = Counter(tuple(w[i:i + 35]) for w in split for i in range(len(w) - 34))
     for k, words in enumerate(split):
