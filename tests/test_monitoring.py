@@ -6,7 +6,8 @@ from riskweave.plans import monitoring
 
 
 def test_cutoffs_lead_from_few_alerts_to_all_rows(spark, data_root):
-    rows = monitoring.alert_cutoffs_newest_file(spark, str(data_root / "sf0.001")).orderBy("rank").collect()
+    found = monitoring.alert_cutoffs_newest_file(spark, str(data_root / "sf0.001"))
+    rows = found.orderBy("rank").collect()
     tx = spark.read.parquet(str(data_root / "sf0.001" / "card_transactions.parquet"))
     last = tx.agg(F.max("source_file")).first()[0]
     held = tx.where((F.col("source_file") == last) & F.col("TX_FRAUD").isNotNull())
