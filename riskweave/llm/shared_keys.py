@@ -9,6 +9,7 @@ level, and a marked one most likely reaches it.
 
 from __future__ import annotations
 
+import zlib
 from collections.abc import Callable, Iterator
 
 import numpy as np
@@ -25,16 +26,31 @@ TASK_KEYS = 3_000_000
 
 
 class Levels:
-    """Bitmaps of the keys that reach each level, looked up by a key's top bits."""
+    """Bitmaps of the keys that reach each level, looked up by a key's top bits.
 
-    def __init__(self, bitmaps: list[np.ndarray]):
-        self.bitmaps = bitmaps
+    The bitmaps are sparse and stay compressed, range by range, until a task
+    looks something up; the driver only passes them on.
+    """
+
+    def __init__(self, packed: dict[int, list[bytes]], n_levels: int, bits: int):
+        self._packed, self._n_levels, self._bits = packed, n_levels, bits
+        self._bitmaps: list[np.ndarray] = []
+
+    def _unpack(self) -> None:
+        width = 1 << (SLOT_BITS - 3 - self._bits)
+        self._bitmaps = [np.zeros(width << self._bits, np.uint8) for _ in range(self._n_levels)]
+        for place, marks in self._packed.items():
+            for bitmap, packed in zip(self._bitmaps, marks):
+                bitmap[place * width:(place + 1) * width] = np.frombuffer(
+                    zlib.decompress(packed), np.uint8)
 
     def reached(self, keys: np.ndarray) -> np.ndarray:
         """Number of levels each key seems to reach."""
+        if not self._bitmaps:
+            self._unpack()
         slot = keys >> U64(64 - SLOT_BITS)
         byte, bit = slot >> U64(3), (slot & U64(7)).astype(np.uint8)
-        return sum((bits[byte] >> bit) & 1 for bits in self.bitmaps)
+        return sum((bits[byte] >> bit) & 1 for bits in self._bitmaps)
 
 
 def range_bits(df: DataFrame) -> int:
@@ -83,15 +99,11 @@ def find_shared(texts: DataFrame, keys_of: Callable[[list[bytes]], np.ndarray],
         for level in levels:
             slots = np.zeros(1 << (SLOT_BITS - bits), np.uint8)
             slots[keys[counts >= level] >> np.uint32(32 - SLOT_BITS + bits)] = 1
-            marks.append(np.packbits(slots, bitorder="little").tobytes())
+            marks.append(zlib.compress(np.packbits(slots, bitorder="little").tobytes(), 1))
         return {"range": [table.column("range")[0].as_py()], "bitmaps": [marks]}
 
     dealt = map_partitions(texts.select("text"), task,
                            "range long, once binary, more binary, counts binary")
-    bitmaps = [np.zeros(1 << (SLOT_BITS - 3), np.uint8) for _ in levels]
-    width = 1 << (SLOT_BITS - 3 - bits)
     marked = map_groups(dealt, "range", mark, "range long, bitmaps array<binary>")
-    for row in marked.collect():
-        for bitmap, marks in zip(bitmaps, row.bitmaps):
-            bitmap[row.range * width:(row.range + 1) * width] = np.frombuffer(marks, np.uint8)
-    return Levels(bitmaps)
+    packed = {row.range: [bytes(marks) for marks in row.bitmaps] for row in marked.collect()}
+    return Levels(packed, len(levels), bits)
