@@ -21,9 +21,12 @@ NEAR_WORDS, NEAR_PERCENT = 5, 80
 
 
 def _without(docs: DataFrame, rejected: DataFrame) -> DataFrame:
-    """``docs`` but for the ids in ``rejected``; stored, so Spark knows how large the list is."""
-    return docs.join(store(rejected.select("doc_id"), "rejected"), "doc_id", "left_anti").select(
-        docs.columns)
+    """``docs`` but for the ids in ``rejected``.
+
+    The list grows with the corpus, so the join merges at every size.
+    """
+    gone = store(rejected.select("doc_id"), "rejected").hint("merge")
+    return docs.join(gone, "doc_id", "left_anti").select(docs.columns)
 
 
 def keep_fluent(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -191,7 +191,7 @@ def mask_documents(docs: DataFrame) -> DataFrame:
     found = find_personal_data(docs).where(F.size("base") + F.size("found") > 0)
     spans = found.select(F.col("doc_id").alias("_id"), F.col("digest").alias("_digest"),
                          F.concat("base", "found").alias("_spans")).dropDuplicates(["_id", "_digest"])
-    marked = docs.join(store(spans, "personal_data"), (F.col("doc_id") == F.col("_id"))
+    marked = docs.join(store(spans, "personal_data").hint("merge"), (F.col("doc_id") == F.col("_id"))
                        & (F.xxhash64("text") == F.col("_digest")), "left")
     text = F.when(F.col("_spans").isNull(), F.col("text")).otherwise(mask(F.col("text"), "_spans"))
     changed = marked.withColumn("text", text)
