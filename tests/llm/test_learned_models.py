@@ -1,5 +1,7 @@
 """Toxicity and perplexity models: held-out accuracy and defined odd cases."""
 
+import random
+
 import numpy as np
 from made_up import LABELS, ODD, documents, prose
 
@@ -40,17 +42,62 @@ def test_no_labels_score_zero(spark):
     assert {r.score for r in scored.collect()} == {0.0}
 
 
-def test_probabilities_of_a_context_add_up_to_one(spark):
-    model = perplexity.fit(documents(spark, [*ODD, *[prose(i, 200) for i in range(20)]]))
-    sums = np.exp(model.astype(float)).reshape(-1, perplexity.SYMBOLS).sum(axis=1)
-    assert np.allclose(sums, 1, atol=1e-4)
+def _losses(spark, texts, trusted):
+    ids = spark.createDataFrame([(i,) for i in trusted], "doc_id long")
+    scored = perplexity.score(documents(spark, texts, False), ids).collect()
+    return {r.doc_id: r.loss for r in scored}
 
 
-def test_ngrams_are_those_of_each_text_alone():
-    together, size = perplexity.ngrams([b"ab", b"", b"cab."])
-    alone = [perplexity.ngrams([t])[0] for t in (b"ab", b"", b"cab.")]
-    assert size.tolist() == [2, 0, 4]
-    assert together.tolist() == np.concatenate(alone).tolist()
+def test_probabilities_of_a_context_add_up_to_one(spark):
+    known = [*ODD, *[prose(i, 200, 30) for i in range(20)]]
+    words = sorted(set(" ".join(known[7:]).split() + "word é ñ 中 文 \U0001F600 ß\x00 a b".split(" ")
+                       + known[4:5] + known[5].split()))
+    first = words[3]
+    loss = _losses(spark, [*known, first, *[f"{first} {w}" for w in [*words, "unknown"]]],
+                   range(len(known)))
+    after = [loss[i] - loss[len(known)] for i in range(len(known) + 1, len(loss))]
+    assert np.isclose(np.exp(-np.array(after)).sum(), 1, atol=1e-6)
+
+
+def test_trusted_texts_score_as_if_unseen(spark):
+    texts = [prose(i, 80, 60) for i in range(12)]
+    with_own = _losses(spark, texts, range(12))
+    assert all(with_own[i] > _losses(spark, [*texts, texts[i]], range(12))[12] for i in (0, 7))
+
+
+def test_word_pairs_are_those_of_each_text_alone():
+    texts, roots, trusted = [b"a b a b", b"", b"b c"], np.array([5, 5, 9], np.uint64), np.ones(3, bool)
+
+    def pairs(texts, roots):
+        rows, found = perplexity.code_block(texts, roots, trusted[:len(texts)])
+        double = found["context"] != found["root"]
+        names = list(zip(found["context"][double].tolist(), found["word"][double].tolist()))
+        return [{names[p]: n for p, n in zip(np.frombuffer(a, np.int32), np.frombuffer(b, np.int32))}
+                for a, b in zip(rows["places"], rows["uses"])]
+
+    together = pairs(texts, roots)
+    assert together == [pairs([t], roots[i:i + 1])[0] for i, t in enumerate(texts)]
+    assert [sorted(t.values()) for t in together] == [[1, 1, 2], [], [1, 1]]
+
+
+def test_shuffled_words_and_garbled_letters_go(spark):
+    # Made up: sentences from a few phrases in two scripts; the bad texts are deliberately corrupted.
+    def talk(seed, phrases):
+        return " ".join(random.Random(seed).choices(phrases, k=40))
+
+    latin = [prose(i, 6) for i in range(60)]
+    to_cyrillic = str.maketrans("aeiounrstlm", "аеиоунрстлм")
+    cyrillic = [phrase.translate(to_cyrillic) for phrase in latin]
+    good = [talk(i, latin) for i in range(80)] + [talk(i, cyrillic) for i in range(80)]
+    shuffled = [" ".join(random.Random(i).sample(t.split(), 240)) for i, t in enumerate(good[:10])]
+    garbled = [t.translate(str.maketrans("аеиоунрст", "щъыьэюяжц")) for t in good[80:90]]
+    rows = [(i, t, "en" if i < 80 or 160 <= i < 170 else "ru")
+            for i, t in enumerate(good + shuffled + garbled)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    labels = spark.createDataFrame([(i, 1, 0) for i in range(160) if i % 4], LABELS)
+    kept = {r.doc_id: r.kept for r in perplexity.classify(docs, labels).collect()}
+    assert sum(kept[i] for i in range(160)) >= 158
+    assert not any(kept[i] for i in range(160, 180))
 
 
 def test_clean_texts_stay_and_noise_goes(spark):
