@@ -49,17 +49,24 @@ _TOKEN = re.compile(r"[^\W\d_]+|[.,;:!?\n]")
 WORDS = {
     "negation": "not no never neither nor cannot pas jamais ni nicht nie kein keine nunca tampoco",
     "report": "said says called wrote claimed quoted dit appelé sagte schrieb nannte dijo llamó",
-    "target": "you your he she they them these those people tu vous ils elles du ihr sie usted "
-              "ustedes ellos ellas",
+    "target": "you your he him she her they them these those people tu te toi vous ils elles eux "
+              "du dich dir ihr euch ihn ihm sie ihnen usted ustedes ellos ellas ti os",
     "threat": "kill hurt beat destroy tuer frapper töten schlagen matar golpear",
 }
+#: Spanish threats that end in their target.
+AIMED = {verb + target for verb in ("matar", "golpear")
+         for target in ("te", "os", "le", "les", "lo", "la", "los", "las")}
 SYMBOLS = ("other", "end", "insult", *WORDS)
 _CLASS = {word: name for name, words in WORDS.items() for word in words.split()}
+_CLASS |= dict.fromkeys(AIMED, "threat")
 #: Weight of a threat word that is aimed at someone.
 THREAT_WEIGHT = 1.0
+#: Factor of what is said right after naming a target, and of threats that name it later.
+AIM = 1.5
 
 State = object
 #: From a state and a symbol to the next state and a factor for the symbol's weight.
+#: A negative factor holds the weight back until a target or an insult follows in the clause.
 Step = Callable[[State, str], tuple[State, float]]
 
 
@@ -85,8 +92,8 @@ INSULT = Transducer("calm", ("calm", "insulted"), lambda state, symbol: (
     1.25 if state == "insulted" and symbol == "insult" else 1.0))
 THREAT = Transducer("calm", ("calm", "aimed"), lambda state, symbol: (
     "calm" if symbol == "end" else "aimed" if symbol in ("target", "insult") else state,
-    0.0 if state == "calm" and symbol == "threat" else 1.0))
-TARGET = _nearby("target", 4, 1.5, ("insult", "threat"))
+    -1.0 if state == "calm" and symbol == "threat" else 1.0))
+TARGET = _nearby("target", 4, AIM, ("insult", "threat"))
 NEGATION = _nearby("negation", 2, 0.5, ("insult", "threat"))
 REPORT = _nearby("report", 6, 0.5, ("insult", "threat"))
 
@@ -134,6 +141,7 @@ class Grammar:
         if not insults and not any(_CLASS.get(w) == "threat" for w in names):
             return 0.0, 0
         state, total, count = 0, 0.0, 0
+        held, waiting = 0.0, 0
         for token in tokens:
             if weight := insults.get(token, 0.0):
                 symbol = "insult"
@@ -143,8 +151,16 @@ class Grammar:
                 symbol = _CLASS.get(token, "other")
                 weight = THREAT_WEIGHT if symbol == "threat" else 0.0
             k = _INDEX[symbol]
-            if weight := weight * self.factors[state][k]:
+            weight *= self.factors[state][k]
+            if weight > 0:
                 total, count = total + weight, count + 1
+            elif weight < 0:
+                held, waiting = held - weight, waiting + 1
+            if waiting and (symbol in ("target", "insult", "end") or token in AIMED):
+                if symbol != "end":
+                    factor = 1.0 if symbol == "insult" else AIM
+                    total, count = total + held * factor, count + waiting
+                held, waiting = 0.0, 0
             state = self.following[state][k]
         return total, count
 

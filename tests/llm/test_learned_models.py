@@ -36,6 +36,17 @@ def test_grammar_weighs_clauses():
     assert weight("kill the lights") == weight("") == 0
 
 
+def test_threats_count_wherever_their_target_stands():
+    # Made up: the same threat in four languages.
+    grammar = toxicity.Grammar({"idiot$": 2.0})
+    for text in ("I will kill you", "je vais te tuer", "ich werde dich töten", "te voy a matar",
+                 "voy a matarte", "wir schlagen euch"):
+        assert grammar.matched(text) == (1.5 * toxicity.THREAT_WEIGHT, 1), text
+    assert grammar.matched("I will not kill you")[0] < grammar.matched("I will kill you")[0]
+    assert grammar.matched("kill the lights. you can")[0] == 0
+    assert grammar.matched("kill the idiot") == (2.0 + toxicity.THREAT_WEIGHT, 2)
+
+
 def test_no_labels_score_zero(spark):
     docs, labels = _labelled(spark, ODD, [None] * 7, [None] * 7)
     scored = toxicity.match_clauses(docs.select("doc_id", "text"), toxicity.fit(docs, labels))
