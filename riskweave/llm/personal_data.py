@@ -169,17 +169,21 @@ def find_personal_data(docs: DataFrame) -> DataFrame:
 
 
 def mask(text: Column, spans: Column) -> Column:
-    """``text`` with every span replaced by its kind; what overlaps an earlier span is skipped."""
-    by_start = F.array_sort(F.transform(spans, lambda s: F.struct(s.start, s.end, s.kind)))
+    """``text`` with every span replaced by its kind.
+
+    Of a span that overlaps an earlier one, the rest is replaced; spans inside others are skipped.
+    """
+    longest_first = F.array_sort(F.transform(spans, lambda s: F.struct(
+        s.start.alias("start"), (-s.end).alias("before"), s.kind.alias("kind"))))
     start = F.struct(F.lit(0).alias("at"), F.lit("").alias("done"))
 
     def step(so_far: Column, s: Column) -> Column:
-        kept = F.substring(text, so_far.at + 1, s.start - so_far.at)
-        more = F.struct(s.end.alias("at"), F.concat(so_far.done, kept, F.lit("<"), s.kind,
+        kept = F.substring(text, so_far.at + 1, F.greatest(s.start - so_far.at, F.lit(0)))
+        more = F.struct((-s.before).alias("at"), F.concat(so_far.done, kept, F.lit("<"), s.kind,
                                                     F.lit(">")).alias("done"))
-        return F.when(s.start >= so_far.at, more).otherwise(so_far)
+        return F.when(-s.before > so_far.at, more).otherwise(so_far)
 
-    return F.aggregate(by_start, start, step, lambda end: F.concat(
+    return F.aggregate(longest_first, start, step, lambda end: F.concat(
         end.done, F.substring(text, end.at + 1, F.char_length(text))))
 
 
@@ -191,7 +195,7 @@ def mask_documents(docs: DataFrame) -> DataFrame:
     found = find_personal_data(docs).where(F.size("base") + F.size("found") > 0)
     spans = found.select(F.col("doc_id").alias("_id"), F.col("digest").alias("_digest"),
                          F.concat("base", "found").alias("_spans")).dropDuplicates(["_id", "_digest"])
-    marked = docs.join(store(spans, "personal_data").hint("merge"), (F.col("doc_id") == F.col("_id"))
+    marked = docs.join(store(spans, "personal_data").hint("merge"), F.col("doc_id").eqNullSafe(F.col("_id"))
                        & (F.xxhash64("text") == F.col("_digest")), "left")
     text = F.when(F.col("_spans").isNull(), F.col("text")).otherwise(mask(F.col("text"), "_spans"))
     changed = marked.withColumn("text", text)
