@@ -53,8 +53,10 @@ def mask_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Dat
 
 
 def encode_texts(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Token ids of every text."""
-    return byte_bpe.encode(docs, byte_bpe.vocabulary_file())
+    """Token ids of every text, and the text that they decode to."""
+    vocabulary = byte_bpe.vocabulary_file()
+    done = byte_bpe.decode(byte_bpe.encode(docs, vocabulary), vocabulary)
+    return done.withColumn("decoded", F.col("decoded").cast("string"))
 
 
 STAGES = [

@@ -8,6 +8,7 @@ import numpy as np
 import pytest
 from made_up import ODD, documents, prose
 
+import corpus_pipeline
 from riskweave.llm import byte_bpe, decontaminate, ngram_join, repeated_passages
 
 
@@ -137,3 +138,9 @@ def test_empty_tables_stay_empty(spark):
     assert ngram_join.group_similar(none).count() == 0
     assert decontaminate.find_contamination(none, bench).count() == 0
     assert byte_bpe.encode(none, byte_bpe.vocabulary_file()).count() == 0
+
+
+def test_encoded_corpus_decodes_to_its_texts(spark):
+    encoded = corpus_pipeline.encode_texts(spark, documents(spark, ODD), "")
+    assert {r.doc_id: r.decoded for r in encoded.collect()} == {
+        i: text or "" for i, text in enumerate(ODD)}
