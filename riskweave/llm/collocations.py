@@ -5,10 +5,10 @@ piece of text ends.  Only these longest windows are counted; a Spark ROLLUP over
 their word columns then sums them to the counts of all shorter phrases, since each
 occurrence of a phrase is the beginning of exactly one window.
 
-A first pass marks words and pairs of neighbours that may reach the least count of
-a phrase, in bitmaps of fixed size.  A window is padded from its first unmarked
-pair on: no phrase beyond it can qualify.  This spares the shuffle the windows
-that occur once, which are most of them.
+Most windows occur once, and would fill the shuffle for nothing.  So a first pass
+marks the beginnings of windows that may reach the least count of a phrase, in a
+bitmap of fixed size, and every window is padded from its first unmarked beginning
+on: no phrase that goes on there can qualify.
 
 Defined results for odd input: null and empty texts have no words; texts without a
 language share the language ``und``; repeated rows count each time; an empty table
@@ -37,7 +37,7 @@ COVERED = 50
 #: Phrases reported for each language.
 REPORTED = 2_000
 #: Bytes of text whose windows a task counts before it sends them.
-COUNTED_BYTES = 24_000_000
+COUNTED_BYTES = 8_000_000
 
 #: What ends a piece of text.  The mark in its place can't occur in UTF-8.
 _ENDS, _MARK = re.compile(rb"[.,;:!?\x0A-\x0D]+"), b" \xff "
@@ -54,40 +54,44 @@ def _codes(content: bytes) -> tuple[np.ndarray, np.ndarray]:
     return codes, codes != words_of([_MARK]).codes[0]
 
 
-def word_and_pair_keys(texts: list[bytes]) -> np.ndarray:
-    """Codes of all words and of all pairs of neighbours within a piece."""
-    codes, is_word = _codes(_marked(texts))
-    both = is_word[:-1] & is_word[1:]
-    return np.concatenate([codes[is_word], pair(codes[:-1][both], codes[1:][both])])
+def _beginnings(content: bytes, longest: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """For each size up to ``longest``: where a phrase of it starts within a piece, and its code.
+
+    Places count the words of ``content`` and the marks between them.
+    """
+    codes, is_word = _codes(content)
+    at = np.flatnonzero(is_word)
+    phrase = codes[at]
+    codes, is_word = np.append(codes, U64(0)), np.append(is_word, False)
+    for size in range(1, longest + 1):
+        yield at, phrase
+        on = is_word[at + size]
+        at, phrase = at[on], phrase[on]
+        phrase = pair(phrase, codes[at + size])
+
+
+def phrase_keys(texts: list[bytes], longest: int) -> np.ndarray:
+    """Codes of all phrases of up to ``longest`` words."""
+    return np.concatenate([phrase for _, phrase in _beginnings(_marked(texts), longest)])
 
 
 def count_windows(content: bytes, marks, longest: int) -> Rows:
-    """Distinct windows of ``content`` with their counts; padding is the empty word.
+    """Distinct windows of ``content`` without their padding, and their counts.
 
-    Words that are too rare for any phrase share a window of padding.
+    Words that are too rare for any phrase share an empty window.
     """
-    codes, is_word = _codes(content)
-    codes = np.concatenate([codes, np.zeros(longest, U64)])
-    is_word = np.concatenate([is_word, np.zeros(longest, bool)])
-    often = is_word & (marks.reached(codes) > 0)
-    bound = is_word[:-1] & is_word[1:] & (marks.reached(pair(codes[:-1], codes[1:])) > 0)
-    at = np.flatnonzero(is_word)
-    goes_on, depth = often[at], often[at].astype(np.int64)
-    columns = [np.where(goes_on, codes[at], U64(0))]
-    for k in range(longest - 1):
-        goes_on = goes_on & bound[at + k]
-        depth += goes_on
-        columns.append(np.where(goes_on, codes[at + k + 1], U64(0)))
-    key = columns[0]
-    for column in columns[1:]:
-        key = pair(key, column)
-    _, first, times = np.unique(key, return_index=True, return_counts=True)
-    words = [*content.split(), *[b""] * longest]
-    rows: Rows = {"n": times}
-    for k in range(longest):
-        chosen = np.where(depth[first] > k, at[first] + k, len(words) - 1)
-        rows[f"w{k + 1}"] = pa.array([words[i] for i in chosen], pa.binary())
-    return rows
+    words = [*content.split(), b""]
+    depth, key = np.zeros(len(words), np.int8), np.zeros(len(words), U64)
+    for size, (at, phrase) in enumerate(_beginnings(content, longest), 1):
+        if size == 1:
+            starts = at
+        often = (marks.reached(phrase) > 0) & (depth[at] == size - 1)
+        depth[at[often]], key[at[often]] = size, phrase[often]
+    _, first, times = np.unique(key[starts], return_index=True, return_counts=True)
+    first = starts[first]
+    windows = [b" ".join(words[i:i + size])
+               for i, size in zip(first.tolist(), depth[first].tolist())]
+    return {"window": pa.array(windows, pa.binary()), "n": times}
 
 
 def phrase_counts(docs: DataFrame, longest: int = LONGEST, least: int = LEAST) -> DataFrame:
@@ -95,7 +99,7 @@ def phrase_counts(docs: DataFrame, longest: int = LONGEST, least: int = LEAST) -
     texts = docs.select(F.coalesce(docs["lang"].cast("string"), F.lit("und")).alias("lang"),
                         text_of(docs).alias("text"))
     shared = docs.sparkSession.sparkContext.broadcast(
-        find_shared(texts, word_and_pair_keys, (least,)))
+        find_shared(texts, lambda raw: phrase_keys(raw, longest), (least,)))
 
     def task(parts: Iterator[pa.RecordBatch]) -> Iterator[Rows]:
         held: dict[str, list[bytes]] = {}
@@ -118,9 +122,13 @@ def phrase_counts(docs: DataFrame, longest: int = LONGEST, least: int = LEAST) -
         yield from settle()
 
     names = [f"w{k + 1}" for k in range(longest)]
-    windows = map_partitions(texts, task, f"lang string, {' string, '.join(names)} string, n long")
+    windows = map_partitions(texts, task, "lang string, window string, n long").groupBy(
+        "lang", "window").agg(F.sum("n").alias("n"))
+    padded = windows.select("lang", "n", *[
+        F.coalesce(F.get(F.split("window", " "), F.lit(k)), F.lit("")).alias(name)
+        for k, name in enumerate(names)])
     # A row that sums over k word columns has the k lowest bits set.
-    summed = windows.rollup("lang", *names).agg(F.sum("n").alias("f"), F.grouping_id().alias("summed"))
+    summed = padded.rollup("lang", *names).agg(F.sum("n").alias("f"), F.grouping_id().alias("summed"))
     size = F.lit(longest) - F.bit_count("summed")
     words = F.slice(F.array(*names), F.lit(1), size)
     phrases = summed.where(F.col("summed") < 2 ** longest).select("lang", words.alias("words"), "f")
