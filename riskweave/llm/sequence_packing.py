@@ -39,9 +39,9 @@ VOCABULARY = "byte_bpe_50k.json"
 #: Tokens of a sequence, and the id that ends every document.
 CAPACITY, END = 1024, 2
 #: Tokens that a task gathers before it places them, and tokens of a later group.
-GATHERED = 16_000_000
+GATHERED = 8_000_000
 #: Full sequences that a task sends off at once.
-SENT = 4_096
+SENT = 2_048
 
 
 @lru_cache(maxsize=2)
@@ -56,7 +56,7 @@ def load(content: bytes) -> tiktoken.Encoding:
         token: rank for token, rank in ranks.items() if token not in special})
 
 
-def cut(doc_ids: pa.Array, ids: list[list[int]], capacity: int) -> pa.Table:
+def cut(doc_ids: pa.Array, ids: list[np.ndarray], capacity: int) -> pa.Table:
     """Pieces of whole documents: all but a document's first hold ``capacity`` tokens."""
     sizes = np.fromiter(map(len, ids), np.int64, len(ids))
     pieces = -(-sizes // capacity)
@@ -65,8 +65,8 @@ def cut(doc_ids: pa.Array, ids: list[list[int]], capacity: int) -> pa.Table:
     first = sizes - (pieces - 1) * capacity
     start = np.where(piece == 0, 0, first[doc] + (piece - 1) * capacity)
     ends = np.cumsum(np.where(piece == 0, first[doc], capacity))
-    flat = np.fromiter((i for listed in ids for i in listed), np.int32, sizes.sum())
-    listed = pa.ListArray.from_arrays(np.concatenate([[0], ends]).astype(np.int32), pa.array(flat))
+    listed = pa.ListArray.from_arrays(np.concatenate([[0], ends]).astype(np.int32),
+                                      pa.array(np.concatenate(ids).astype(np.int32)))
     return pa.table({"doc_id": doc_ids.take(pa.array(doc)), "piece": piece.astype(np.int32),
                      "start": start, "ids": listed})
 
@@ -146,7 +146,7 @@ def pack(docs: DataFrame, vocabulary: bytes, capacity: int = CAPACITY, end: int
             size = pc.sum(pc.list_value_length(held[0].column("ids"))).as_py() or 0
 
         for part in parts:
-            ids = [encoder.encode_ordinary(raw.decode()) + [end]
+            ids = [np.append(encoder.encode_to_numpy(raw.decode()), np.uint32(end))
                    for raw in part.column("text").to_pylist()]
             held.append(cut(part.column("doc_id"), ids, capacity))
             size += sum(map(len, ids))
