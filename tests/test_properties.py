@@ -66,9 +66,9 @@ def test_tree_matches_brute_force(spark, seed):
     rows = [(*[None if np.isnan(v) else float(v) for v in X[i]], int(y[i]), 1) for i in range(n)]
     df = spark.createDataFrame(rows, "a double, b double, c double, y int, w long")
     want = [(k, f, pytest.approx(t)) for k, f, t in brute_tree(X, y, 6)]
-    for subtract_from in (10**9, 0):
+    for in_memory, subtract_from in ((10**9, 0), (0, 10**9), (0, 0)):
         grower = TreeGrower(df, ["a", "b", "c"], "y", {0: F.lit(True)}, 6)
-        grower.subtract_min_rows = subtract_from
+        grower.in_memory_rows, grower.subtract_min_rows = in_memory, subtract_from
         tree = grower.grow()[0]
         got = [(n_.node_id, n_.split.feature, n_.split.threshold)
                for n_ in sorted((x for x in tree.nodes.values() if x.split),
