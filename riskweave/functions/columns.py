@@ -34,13 +34,13 @@ def truncate_toward_zero(c: str | Column) -> Column:
     return F.when(finite, c.cast("long"))
 
 
-_TS_PATTERN = r"^(\d{4})-(\d{2})-(\d{2})[ T](\d{2}):(\d{2}):(\d{2})$"
+_TS_PATTERN = r"\A(\d{4})-(\d{2})-(\d{2})[ T](\d{2}):(\d{2}):([0-5]\d)\z"
 
 
 def parse_local_timestamp(c: str | Column) -> Column:
     """Parse ``YYYY-MM-DD HH:MM:SS`` or ``YYYY-MM-DDTHH:MM:SS`` as a zone-free timestamp.
 
-    Null, empty, malformed or impossible text (such as month 13) gives null,
+    Null, empty, malformed or impossible text (such as month 13 or second 60) gives null,
     never an error; the session time zone plays no part.
     """
     c = col(c)

@@ -150,7 +150,10 @@ def describe_numeric(df: DataFrame, columns: Sequence[str], by: Sequence[str] =
         out = out.select(*keys, "n", "mean", "std", "min",
                          *[F.col("_q")[i].alias(n) for i, n in enumerate(("p25", "p50", "p75"))],
                          "max")
-    # every column gets a row, even one with no values at all
+    if not by:  # without any rows, every column still gets its row
+        named = df.sparkSession.createDataFrame([(c, i) for i, c in enumerate(columns)],
+                                                "column_name string, position int")
+        out = named.join(out, keys, "left").fillna(0, ["n"])
     return out.select(*keys, "n", "mean", "std", "min", "p25", "p50", "p75", "max")
 
 

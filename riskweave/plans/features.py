@@ -2,11 +2,12 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from riskweave import schemas
-from riskweave.functions.columns import parse_local_timestamp, truncate_toward_zero
+from riskweave.functions.columns import (nan_to_null, parse_local_timestamp,
+                                         truncate_toward_zero)
 from riskweave.operators import encode
 from riskweave.operators.enrich import enrich, enrich_for_features
 from riskweave.sources import tables
@@ -135,3 +136,43 @@ def unseen_scoring_categories(spark: SparkSession, data_dir: str) -> DataFrame:
     """Encoded-column values in the scoring rows that training never saw."""
     return encode.unseen_categories(tables.card_transactions(spark, data_dir),
                                     tables.scoring_transactions(spark, data_dir))
+
+
+def one_hot_ids(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Slot numbers of each transaction's card holder, terminal and merchant."""
+    return encode.id_slots(tables.card_transactions(spark, data_dir), schemas.ID,
+                           ["CUSTOMER_ID", "TERMINAL_ID", "MERCHANT_ID"])
+
+
+#: Windows of past activity: name and length in seconds.
+ACTIVITY_WINDOWS = {"1d": 86_400, "7d": 7 * 86_400, "30d": 30 * 86_400}
+
+
+def card_activity_features(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How often and how much each transaction's card holder paid shortly before it.
+
+    Only earlier transactions count, so the features hold when the transaction
+    is scored.  A transaction without a time has none and counts for no other.
+    """
+    def facts(name: str) -> DataFrame:
+        rows = tables.read_table(spark, data_dir, name).dropDuplicates([schemas.ID])
+        seconds = F.timestamp_diff("SECOND", F.lit("1970-01-01").cast("timestamp_ntz"),
+                                   parse_local_timestamp("TX_TS"))
+        return rows.select(F.lit(name).alias("fact_table"), schemas.ID, "CUSTOMER_ID",
+                           seconds.alias("at"),
+                           nan_to_null("TX_AMOUNT").cast("decimal(28,6)").alias("amount"))
+
+    every = facts("card_transactions").unionByName(facts("scoring_transactions"))
+    past = Window.partitionBy("CUSTOMER_ID").orderBy("at")
+    columns = {}
+    for name, seconds in ACTIVITY_WINDOWS.items():
+        recent = past.rangeBetween(-seconds, -1)
+        columns[f"n_{name}"] = F.count("*").over(recent)
+        columns[f"amount_{name}"] = F.round(F.coalesce(
+            F.sum("amount").over(recent), F.lit(0)), 2).cast("double")
+    last = F.max("at").over(past.rangeBetween(Window.unboundedPreceding, -1))
+    columns["seconds_since_last"] = F.col("at") - last
+    timed = every.where("at IS NOT NULL").withColumns(columns)
+    untimed = every.where("at IS NULL")
+    return timed.unionByName(untimed, allowMissingColumns=True).select(
+        "fact_table", schemas.ID, *columns)

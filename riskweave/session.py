@@ -91,7 +91,7 @@ def names_in(spark: SparkSession, folder: str) -> list[str]:
 
 
 #: Part of every state folder's name; raised when what jobs keep there changes.
-STATE_VERSION = 1
+STATE_VERSION = 2
 
 
 def state_dir(spark: SparkSession, job: str, data_dir: str) -> str:

@@ -25,6 +25,31 @@ def test_models_are_compared_on_the_same_rows(spark, data_root):
         assert abs(r.accuracy - 100 * (r.tp + tn) / r.n_rows) < 1e-9
 
 
+def test_alerts_are_explained_by_conditions_that_hold(spark, data_root):
+    folder = str(data_root / "sf0.001")
+    rows = monitoring.explain_fraud_alerts(spark, folder).collect()
+    assert rows and len({(r.TX_ID, r.step) for r in rows}) == len(rows)
+    for r in rows:
+        assert r.score > 0.5
+        assert r.is_left == (r.value is not None and r.value <= r.threshold)
+    steps = {}
+    for r in rows:
+        steps.setdefault(r.TX_ID, []).append(r.step)
+    assert all(sorted(found) == list(range(1, len(found) + 1)) for found in steps.values())
+
+
+def test_every_file_is_judged_by_the_trees_of_all_earlier_ones(spark, data_root):
+    folder = str(data_root / "sf0.001")
+    rows = monitoring.tree_aging_by_file(spark, folder).collect()
+    tx = spark.read.parquet(f"{folder}/card_transactions.parquet").where("TX_FRAUD IS NOT NULL")
+    labels = {r[0]: r[1] for r in tx.groupBy("source_file").agg(F.count_distinct("TX_FRAUD")).collect()}
+    names = sorted(labels)
+    assert {(r.train_file, r.test_file, r.files_apart) for r in rows} == {
+        (a, b, j - i) for i, a in enumerate(names) for j, b in enumerate(names)
+        if i < j and labels[a] == 2}
+    assert all((r.hard_label_auc is None) == (labels[r.test_file] < 2) for r in rows)
+
+
 def test_one_file_gives_no_rows(spark, data_root, fresh_dir):
     for name in ("card_transactions", "cardholders", "merchants", "terminals"):
         table = spark.read.parquet(str(data_root / "sf0.001" / f"{name}.parquet"))
@@ -33,3 +58,4 @@ def test_one_file_gives_no_rows(spark, data_root, fresh_dir):
         table.write.parquet(f"{fresh_dir}/{name}.parquet")
     assert monitoring.alert_cutoffs_newest_file(spark, fresh_dir).count() == 0
     assert monitoring.compare_models_newest_file(spark, fresh_dir).count() == 0
+    assert monitoring.tree_aging_by_file(spark, fresh_dir).count() == 0
