@@ -133,7 +133,9 @@ def two_leaf_tree_scores(spark: SparkSession, data_dir: str, out_dir: str | None
     scoring = _features_as_double(enriched_tree_rows(spark, data_dir, "scoring_transactions",
                                                      labelled_only=False))
     out_dir = out_dir or job_dir(spark, "two_leaf_tree_scores", fresh=True)
-    return _write_and_reload(spark, score_rows(scoring, tree), f"{out_dir}/scores")
+    scores = _write_and_reload(spark, score_rows(scoring, tree), f"{out_dir}/scores")
+    sinks.publish(spark, "two_leaf_tree_scores", data_dir, out_dir)
+    return scores
 
 
 # -- cross-validation ---------------------------------------------------------
@@ -260,7 +262,8 @@ def two_leaf_tree_cv(spark: SparkSession, data_dir: str) -> DataFrame:
 def tree_fraud_scoring(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Whole tree job: enrich, tune the leaf budget, refit, score and write every scoring row.
 
-    Besides the scores (``scores/``, CSV with header, replaced on every run)
+    The result takes the place of the last one for readers who ask
+    :func:`riskweave.sources.sinks.published`.  Besides the scores (``scores/``, CSV with header)
     the job writes the class counts, the sweep, the chosen budget, the final
     node table and a numeric profile of the enriched scoring rows.
     """
@@ -287,7 +290,9 @@ def tree_fraud_scoring(spark: SparkSession, data_dir: str, out_dir: str | None =
     scoring = _features_as_double(enriched_tree_rows(spark, data_dir, "scoring_transactions",
                                                      labelled_only=False))
     by_fold.unpersist()
-    return _write_and_reload(spark, score_rows(scoring, final, leaves), f"{out_dir}/scores")
+    scores = _write_and_reload(spark, score_rows(scoring, final, leaves), f"{out_dir}/scores")
+    sinks.publish(spark, "tree_fraud_scoring", data_dir, out_dir)
+    return scores
 
 
 def feature_importance(tree: trees.Tree, features: list[str]) -> list[tuple]:
