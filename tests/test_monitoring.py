@@ -1,8 +1,10 @@
 """Models judged on the newest file: counts add up and a single file gives nothing."""
 
+import pytest
 from pyspark.sql import functions as F
 
-from riskweave.plans import monitoring
+from riskweave.operators import learners
+from riskweave.plans import monitoring, tree_jobs
 
 
 def test_cutoffs_lead_from_few_alerts_to_all_rows(spark, data_root):
@@ -50,6 +52,18 @@ def test_every_file_is_judged_by_the_trees_of_all_earlier_ones(spark, data_root)
     assert all((r.hard_label_auc is None) == (labels[r.test_file] < 2) for r in rows)
 
 
+def test_any_learner_meets_any_scorer_on_the_same_folds(spark, data_root):
+    folder = str(data_root / "sf0.001")
+    few = {"tree": learners.BalancedTreeClassifier(max_leaves=8),
+           "perceptron": learners.PerceptronClassifier(epochs=2)}
+    rows = monitoring.cross_validate_models(spark, folder, few).collect()
+    assert len({(r.model, r.scorer, r.fold) for r in rows}) == len(rows) == 20
+    tree = {r.fold: (r.train_score, r.valid_score) for r in rows
+            if (r.model, r.scorer) == ("tree", "hard_label_auc")}
+    for r in tree_jobs.tree_cv_auc_by_fold(spark, folder).where("leaves = 8").collect():
+        assert tree[r.fold] == pytest.approx((r.train_auc, r.valid_auc))
+
+
 def test_one_file_gives_no_rows(spark, data_root, fresh_dir):
     for name in ("card_transactions", "cardholders", "merchants", "terminals"):
         table = spark.read.parquet(str(data_root / "sf0.001" / f"{name}.parquet"))
