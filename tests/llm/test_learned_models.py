@@ -1,6 +1,8 @@
 """Toxicity and perplexity models: held-out accuracy and defined odd cases."""
 
 import random
+from collections import Counter
+from itertools import pairwise
 
 import numpy as np
 from made_up import LABELS, ODD, documents, prose
@@ -53,42 +55,54 @@ def test_no_labels_score_zero(spark):
     assert {r.score for r in scored.collect()} == {0.0}
 
 
-def _losses(spark, texts, trusted):
-    ids = spark.createDataFrame([(i,) for i in trusted], "doc_id long")
-    scored = perplexity.score(documents(spark, texts, False), ids).collect()
-    return {r.doc_id: r.loss for r in scored}
-
-
-def test_probabilities_of_a_context_add_up_to_one(spark):
-    known = [*ODD, *[prose(i, 200, 30) for i in range(20)]]
-    words = sorted(set(" ".join(known[7:]).split() + "word é ñ 中 文 \U0001F600 ß\x00 a b".split(" ")
-                       + known[4:5] + known[5].split()))
-    first = words[3]
-    loss = _losses(spark, [*known, first, *[f"{first} {w}" for w in [*words, "unknown"]]],
-                   range(len(known)))
-    after = [loss[i] - loss[len(known)] for i in range(len(known) + 1, len(loss))]
-    assert np.isclose(np.exp(-np.array(after)).sum(), 1, atol=1e-6)
-
-
-def test_trusted_texts_score_as_if_unseen(spark):
-    texts = [prose(i, 80, 60) for i in range(12)]
-    with_own = _losses(spark, texts, range(12))
-    assert all(with_own[i] > _losses(spark, [*texts, texts[i]], range(12))[12] for i in (0, 7))
-
-
-def test_word_pairs_are_those_of_each_text_alone():
-    texts, roots, trusted = [b"a b a b", b"", b"b c"], np.array([5, 5, 9], np.uint64), np.ones(3, bool)
-
-    def pairs(texts, roots):
-        rows, found = perplexity.code_block(texts, roots, trusted[:len(texts)])
-        double = found["context"] != found["root"]
-        names = list(zip(found["context"][double].tolist(), found["word"][double].tolist()))
-        return [{names[p]: n for p, n in zip(np.frombuffer(a, np.int32), np.frombuffer(b, np.int32))}
-                for a, b in zip(rows["places"], rows["uses"])]
-
-    together = pairs(texts, roots)
-    assert together == [pairs([t], roots[i:i + 1])[0] for i, t in enumerate(texts)]
-    assert [sorted(t.values()) for t in together] == [[1, 1, 2], [], [1, 1]]
+def _losses(spark, texts, learned):
+    rows = lambda part: spark.createDataFrame(
+        [(7, i, t) for i, t in part], "root long, row long, text string")
+    found = perplexity.text_losses(rows(enumerate(texts)), rows(enumerate(learned))).collect()
+    assert len(found) == len(texts)
+    assert all(r.n_words == len((texts[r.row] or "").split()) for r in found)
+    return [r.loss for r in sorted(found)]
+
+
+def _plain_model(learned):
+    """Chance of a word after another, from plain dictionaries."""
+    pairs = Counter(p for t in learned for p in pairwise([None, *(t or "").split(), None]))
+    small = Counter(pairs.values())
+    cut = perplexity.discounts([small[k] for k in (1, 2, 3, 4)])
+    before, after = Counter(w for _, w in pairs), {}
+    for (context, word), n in pairs.items():
+        after.setdefault(context, {})[word] = n
+
+    def chance(context, word):
+        alone = (max(before[word] - cut[1], 0) + cut[1] * len(before) / (len(before) + 1)) / len(pairs)
+        seen = after.get(context)
+        if not seen:
+            return alone
+        left = sum(cut[min(n, 3)] for n in seen.values())
+        n = seen.get(word, 0)
+        return (n - cut[min(n, 3)] + left * alone) / sum(seen.values())
+
+    return chance, set(before)
+
+
+def test_losses_equal_a_plain_model(spark):
+    learned = [None, "", "a", "a a a a", *[prose(i, 120, 40).replace(".", "") for i in range(30)]]
+    texts = [None, "", "a b", "never seen", *learned[3:9], *[prose(i, 90, 60).replace(".", "")
+                                                            for i in range(50, 70)]]
+    chance, words = _plain_model(learned)
+    for context in [None, "a", "unseen", learned[4].split()[0]]:
+        assert np.isclose(sum(chance(context, w) for w in [*words, "unseen"]), 1)
+    plain = [-sum(np.log(chance(*p)) for p in pairwise([None, *(t or "").split(), None]))
+             for t in texts]
+    assert np.allclose(_losses(spark, texts, learned), plain, rtol=1e-5)
+
+
+def test_repeated_rows_score_like_one(spark):
+    docs = documents(spark, ["one two three", "three two"], False)
+    known = docs.select("doc_id").limit(0)
+    once = {r.doc_id: (r.n_words, r.loss) for r in perplexity.score(docs, known).collect()}
+    twice = perplexity.score(docs.union(docs), known).select("doc_id", "n_words", "loss").collect()
+    assert len(twice) == 4 and all(once[r.doc_id] == (r.n_words, r.loss) for r in twice)
 
 
 def test_shuffled_words_and_garbled_letters_go(spark):
