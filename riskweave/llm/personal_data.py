@@ -46,6 +46,35 @@ REACH = 60
 ROUNDS, MIN_TRUST, MIN_KNOWN = 3, 0.9, 5
 
 
+#: Lists are built in pieces of so many items, since adding to a list copies it.
+PIECE = 128
+
+
+def _let(value: Column, use) -> Column:
+    """``use(value)``, with ``value`` computed once however often it is used."""
+    return F.transform(F.array(value), use)[0]
+
+
+def _cut(items: Column) -> Column:
+    """``items`` in pieces of :data:`PIECE`; one empty piece if there are none."""
+    last = F.floor((F.greatest(F.size(items), F.lit(1)) - 1) / PIECE).cast("int")
+    return F.transform(F.sequence(F.lit(0), last),
+                       lambda i: F.slice(items, i * PIECE + 1, F.lit(PIECE)))
+
+
+def _apart(words: Column, base: Column) -> Column:
+    """The ``words`` (by start) that overlap no span of ``base``."""
+    meets = lambda a, b: (a.start < b.end) & (b.start < a.end)
+
+    def keep(piece: Column) -> Column:
+        reach = F.struct(F.get(piece, F.lit(0)).start.alias("start"),
+                         F.get(piece, F.size(piece) - 1).end.alias("end"))
+        near = _let(reach, lambda r: F.filter(base, lambda b: meets(b, r)))
+        return _let(near, lambda n: F.filter(piece, lambda w: ~F.exists(n, lambda b: meets(b, w))))
+
+    return F.flatten(F.transform(_cut(words), keep))
+
+
 def _digits(match: Column) -> Column:
     return F.regexp_replace(match, "[^0-9]", "")
 
@@ -89,10 +118,20 @@ def _spans(kind: str, pattern: str, valid, needs: str | None = None) -> Column:
 
     pieces = F.zip_with(F.slice(between, F.lit(1), F.size(matches)), matches,
                         lambda b, m: F.struct(b.alias("gap"), m.alias("match")))
-    found = F.aggregate(pieces, F.struct(F.lit(0).alias("at"), F.expr(empty).alias("spans")), step)
+    size = lambda piece: F.char_length(piece.gap) + F.char_length(piece.match)
+
+    def begin(done: Column, part: Column) -> Column:
+        end = F.aggregate(part, done.at, lambda at, piece: at + size(piece))
+        return F.struct(end.alias("at"), F.concat(done.starts, F.array(done.at)).alias("starts"))
+
+    none = F.struct(F.lit(0).alias("at"), F.expr("cast(array() AS array<int>)").alias("starts"))
+    spans_of = lambda part, start: F.aggregate(
+        part, F.struct(start.alias("at"), F.expr(empty).alias("spans")), step).spans
+    found = _let(_let(pieces, _cut), lambda parts: F.flatten(
+        F.zip_with(parts, F.aggregate(parts, none, begin).starts, spans_of)))
     if needs is None:
-        return found.spans
-    return F.when(F.contains("text", F.lit(needs)), found.spans).otherwise(F.expr(empty))
+        return found
+    return F.when(F.contains("text", F.lit(needs)), found).otherwise(F.expr(empty))
 
 
 def base_spans() -> Column:
@@ -109,16 +148,20 @@ def _instance(span: Column) -> Column:
     left = F.substring(F.col("text"), F.greatest(span.start - REACH, F.lit(0)) + 1,
                        F.least(span.start, F.lit(REACH)))
     value = F.substring(F.col("text"), span.start + 1, span.end - span.start)
-    context = F.lower(F.regexp_replace(left, r"\s+", " "))
-    before = [F.regexp_extract(context, rf"(?:\A|\s)((?:\S+ ){{{k}}}\S+ ?)\z", 1) for k in (0, 1, 2)]
-    begins = F.when(value.rlike(r"\A[A-Za-z]{4}"),
-                    F.concat(F.lit("begins "), F.left(value, F.lit(4)), F.char_length(value)))
-    patterns = F.filter(F.array_compact(F.array(*before, begins)),
-                        lambda p: p.rlike(r"\p{L}{3}"))
-    known = (span.kind != "id") | value.rlike(ACCESS_KEY) | left.rlike(CREDENTIAL)
-    return F.struct(span.start.alias("start"), span.end.alias("end"), span.kind.alias("kind"),
-                    value.alias("value"), F.array_distinct(patterns).alias("patterns"),
-                    known.alias("known"))
+
+    def describe(near: Column) -> Column:
+        before = _let(F.lower(F.regexp_replace(near.left, r"\s+", " ")), lambda context: F.array(
+            *[F.regexp_extract(context, rf"(?:\A|\s)((?:\S+ ){{{k}}}\S+ ?)\z", 1) for k in (0, 1, 2)]))
+        begins = F.when(near.value.rlike(r"\A[A-Za-z]{4}"), F.concat(
+            F.lit("begins "), F.left(near.value, F.lit(4)), F.char_length(near.value)))
+        patterns = F.filter(F.array_compact(F.concat(before, F.array(begins))),
+                            lambda p: p.rlike(r"\p{L}{3}"))
+        known = (span.kind != "id") | near.value.rlike(ACCESS_KEY) | near.left.rlike(CREDENTIAL)
+        return F.struct(span.start.alias("start"), span.end.alias("end"), span.kind.alias("kind"),
+                        near.value.alias("value"), F.array_distinct(patterns).alias("patterns"),
+                        known.alias("known"))
+
+    return _let(F.struct(left.alias("left"), value.alias("value")), describe)
 
 
 def find_instances(docs: DataFrame) -> DataFrame:
@@ -126,8 +169,7 @@ def find_instances(docs: DataFrame) -> DataFrame:
     long_word = lambda m: F.char_length(m) >= MIN_ID
     scanned = id_and_text(docs).withColumns(
         {"base": base_spans(), "words": _spans("id", WORD_WITH_DIGIT, long_word)})
-    apart = lambda w: ~F.exists("base", lambda b: (b.start < w.end) & (w.start < b.end))
-    spans = F.concat("base", F.filter("words", apart))
+    spans = F.concat("base", _apart(F.col("words"), F.col("base")))
     return (scanned.withColumn("spans", spans)
             .select("doc_id", F.xxhash64("text").alias("digest"), "base",
                     F.transform("spans", _instance).alias("instances"))
