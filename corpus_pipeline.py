@@ -4,8 +4,9 @@ Each stage reads what the stage before it kept and returns the table that the
 next one reads.  A stage that rejects documents removes their rows; the other
 columns pass through unchanged.  A stage reads further tables from ``sf_dir``.
 
-Defined results for odd input: a row without text stays as it is; rows that
-repeat an id share that id's verdict; an empty table stays empty.
+Defined results for odd input: a row without text passes every filter and ends
+with no tokens; rows that repeat an id share that id's verdict; an empty table
+stays empty.
 """
 
 from __future__ import annotations
