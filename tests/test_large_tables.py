@@ -4,6 +4,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from riskweave.operators import folds
 from riskweave.operators import tree as trees
 
 
@@ -41,3 +42,13 @@ def test_growing_a_large_table_counts_ranges_not_values(spark):
         t, w, inside, e)
     assert grower.grow()[0].nodes[0].split.threshold == 14_999.5
     assert sum(map(len, looked_into)) <= 4
+
+
+def test_folds_of_wide_rows_equal_those_of_ranked_rows(spark):
+    # made up for the test: some ids are shared by many rows, others are missing
+    rows = [(None if i % 40 == 0 else f"id{i % 17 if i % 3 else i:03}", int(i % 7 == 0), i % 11)
+            for i in range(400)]
+    df = spark.createDataFrame(rows, "TX_ID string, y int, x int")
+    count = lambda f: {tuple(r) for r in f.groupBy("TX_ID", "y", "x", "fold").agg(F.sum("w")).collect()}
+    want = folds.stratified_folds(df, "y", ["TX_ID"], k=5)
+    assert count(folds.stratified_folds_of_rows(df, "y", "TX_ID", k=5)) == count(want)
