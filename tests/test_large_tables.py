@@ -52,3 +52,17 @@ def test_folds_of_wide_rows_equal_those_of_ranked_rows(spark):
     count = lambda f: {tuple(r) for r in f.groupBy("TX_ID", "y", "x", "fold").agg(F.sum("w")).collect()}
     want = folds.stratified_folds(df, "y", ["TX_ID"], k=5)
     assert count(folds.stratified_folds_of_rows(df, "y", "TX_ID", k=5)) == count(want)
+
+
+def test_wide_dimensions_are_joined_last(spark):
+    from riskweave.operators.enrich import enrich
+
+    fact = spark.createDataFrame([(1, 7), (2, None)], "a long, b long")
+    dims = {"wide": spark.createDataFrame([(1, "x", "y"), (1, "z", "y")], "a long, p string, q string"),
+            "slim": spark.createDataFrame([(7, 0.5)], "b long, r double")}
+    out = enrich(fact, dims, [("wide", "a"), ("slim", "b")])
+    assert out.columns == ["a", "b", "p", "q", "r"]
+    assert sorted(map(tuple, out.collect())) == [
+        (1, 7, "x", "y", 0.5), (1, 7, "z", "y", 0.5), (2, None, None, None, None)]
+    plan = out._jdf.queryExecution().analyzed().toString()
+    assert plan.index("Join LeftOuter, ((a#") < plan.index("Join LeftOuter, ((b#")
