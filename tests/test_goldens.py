@@ -2,13 +2,14 @@
 
 from fractions import Fraction
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
 from riskweave.functions.columns import parse_local_timestamp, truncate_toward_zero
 from riskweave.operators import encode, folds, profile, weights
 from riskweave.operators.enrich import left_join_dimension
-from riskweave.operators.perceptron import sgd_epochs
+from riskweave.operators.perceptron import sgd_epochs, sgd_together
 from riskweave.operators.tree import TreeGrower, leaf_expr
 from riskweave.plans.tree_jobs import choose_budget
 
@@ -199,3 +200,19 @@ def test_hard_label_auc_is_null_with_one_class(spark):
     c = df.agg(*confusion_aggs("y", "p")).collect()[0]
     got = spark.range(1).select(hard_label_auc(*[F.lit(c[k]) for k in ("tp", "fp", "tn", "fn")]))
     assert got.collect()[0][0] is None
+
+
+def test_shards_trained_together_equal_shards_trained_alone():
+    rng = np.random.default_rng(3)
+    shards, starts, alone = [], [], []
+    for n, n_slots in ((40, 9), (37, 9), (1, 7), (300, 9)):
+        amounts = np.trunc(rng.lognormal(3, 1, (n, 3)))
+        slots = rng.integers(4, n_slots + 1, (n, 4)).astype(np.int16)
+        slots[:, 1:] = n_slots
+        labels = (rng.random(n) < 0.3).astype(np.int8)
+        start = rng.normal(size=n_slots).tolist()
+        rows = list(zip(*amounts.T.tolist(), *slots.T.tolist(), labels.tolist()))
+        shards.append((amounts, slots, labels))
+        starts.append(start)
+        alone.append(sgd_epochs(rows, [*start, 0.0], 0.01, 7)[:n_slots])
+    assert sgd_together(shards, starts, 0.01, 7) == alone
