@@ -73,3 +73,8 @@ def test_one_file_gives_no_rows(spark, data_root, fresh_dir):
     assert monitoring.alert_cutoffs_newest_file(spark, fresh_dir).count() == 0
     assert monitoring.compare_models_newest_file(spark, fresh_dir).count() == 0
     assert monitoring.tree_aging_by_file(spark, fresh_dir).count() == 0
+
+
+def test_training_features_are_joined_without_the_id(spark, data_root):
+    rows = tree_jobs.enriched_tree_rows(spark, str(data_root / "sf0.001"), with_id=False)
+    assert "TX_ID" not in rows._jdf.queryExecution().executedPlan().toString()
