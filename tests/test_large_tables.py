@@ -54,6 +54,20 @@ def test_folds_of_wide_rows_equal_those_of_ranked_rows(spark):
     assert count(folds.stratified_folds_of_rows(df, "y", "TX_ID", k=5)) == count(want)
 
 
+def test_folds_rank_only_the_ids_near_their_starts(spark, monkeypatch):
+    monkeypatch.setattr(folds, "RANGE_ROWS", 50)
+    ranked, rank = [], folds.running_totals
+    monkeypatch.setattr(folds, "running_totals", lambda df, *a, **k: ranked.append(df.count()) or rank(
+        df, *a, **k))
+    # made up for the test: every hundredth id belongs to two rows, in different classes or not
+    rows = [(None if i < 3 else f"id{i - (i % 100 == 1):05}", int(i % 9 == 0), i) for i in range(3000)]
+    df = spark.createDataFrame(rows, "TX_ID string, y int, x int")
+    count = lambda f: {tuple(r) for r in f.groupBy("TX_ID", "y", "x", "fold").agg(F.sum("w")).collect()}
+    found = count(folds.stratified_folds_of_rows(df, "y", "TX_ID", k=5))
+    assert sum(ranked) < 1000
+    assert found == count(folds.stratified_folds(df, "y", ["TX_ID"], k=5))
+
+
 def test_wide_dimensions_are_joined_last(spark):
     from riskweave.operators.enrich import enrich
 
