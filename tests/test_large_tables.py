@@ -68,6 +68,16 @@ def test_folds_rank_only_the_ids_near_their_starts(spark, monkeypatch):
     assert found == count(folds.stratified_folds(df, "y", ["TX_ID"], k=5))
 
 
+def test_rows_are_looked_up_by_the_leaf_they_reach():
+    block = trees.Block.__new__(trees.Block)
+    block.y, block._rows = np.zeros(4, np.int8), {0: np.array([0, 1, 3])}
+    block._values = {0: np.array([1.0, 5.0, 1.0, np.nan])}
+    tree = trees.Tree(0, 3, 1, 2)
+    tree.nodes[0] = trees.Node(0, None, None, 3, 1, best=trees.Split(0, 2.0, 0.1, 1, 0, 1, 1))
+    trees.TreeGrower._split(tree, tree.nodes[0], 1, 1)
+    assert block.places(tree, [2]).tolist() == [-1, 0, -1, 0]
+
+
 def test_wide_dimensions_are_joined_last(spark):
     from riskweave.operators.enrich import enrich
 
