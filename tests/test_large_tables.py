@@ -44,6 +44,15 @@ def test_growing_a_large_table_counts_ranges_not_values(spark):
     assert sum(map(len, looked_into)) <= 4
 
 
+def test_packed_rows_hold_each_value_once(spark):
+    df = spark.range(20_000).select((F.col("id") % 100 / 8).alias("a"), (F.col("id") % 2).alias("y"),
+                                    F.lit(1).cast("long").alias("w"))
+    grower = trees.TreeGrower(df, ["a"], "y", {0: F.lit(True)}, 2)
+    packed = grower._pack_rows(grower._limits(20_000)).drop("n0", "n1")
+    size = packed.agg(F.sum(sum(F.octet_length(c) for c in packed.columns))).first()[0]
+    assert size < 5 * 20_000
+
+
 def test_folds_of_wide_rows_equal_those_of_ranked_rows(spark):
     # made up for the test: some ids are shared by many rows, others are missing
     rows = [(None if i % 40 == 0 else f"id{i % 17 if i % 3 else i:03}", int(i % 7 == 0), i % 11)
