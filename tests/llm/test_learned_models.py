@@ -97,6 +97,14 @@ def test_losses_equal_a_plain_model(spark):
     assert np.allclose(_losses(spark, texts, learned), plain, rtol=1e-5)
 
 
+def test_ranges_add_up_blocks_not_single_texts(spark):
+    docs = spark.createDataFrame([(7, i, prose(i, 50)) for i in range(400)],
+                                 "root long, row long, text string").coalesce(1)
+    found = perplexity.range_losses(docs, docs.limit(40)).select("block", "rows").collect()
+    assert len({r.block for r in found}) == 1 and len(found) <= 16
+    assert sum(r.rows is not None for r in found) == 1
+
+
 def test_repeated_rows_score_like_one(spark):
     docs = documents(spark, ["one two three", "three two"], False)
     known = docs.select("doc_id").limit(0)
